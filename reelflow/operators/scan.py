@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelflow.session import require_checkpoint_dir
+
 SLICE = "_slice"
 
 _COMBINE = {
@@ -40,6 +42,7 @@ def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> Da
         num_slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(num_slices, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn(SLICE, F.spark_partition_id())
+    require_checkpoint_dir(spark)
     return ranged.checkpoint(eager=True)
 
 

@@ -8,6 +8,7 @@ setting is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,9 +66,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return checkpoint_dir(spark)
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder jobs write to.
+
+    On a cluster it must be configured (a shared folder). A single-machine session (``local``
+    master) without one gets a fresh folder under the system temporary directory.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="reelflow-"))
+    raise RuntimeError("spark.checkpoint.dir is unset; point it at a shared folder")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one job's files."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is unset; point it at a shared folder")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
