@@ -25,13 +25,6 @@ from reelflow.session import require_checkpoint_dir
 
 SLICE = "_slice"
 
-_COMBINE = {
-    "sum": lambda a, b: a + b,
-    "min": min,
-    "max": max,
-}
-
-
 def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``keys``, with a ``_slice`` column, checkpointed.
 
@@ -46,22 +39,36 @@ def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> Da
     return ranged.checkpoint(eager=True)
 
 
+_IDENTITY = {"sum": 0.0, "min": float("inf"), "max": float("-inf")}
+
+
 def segmented_scan(ranged: DataFrame, segment_cols: list[str], value_cols: list[str], how: str = "sum",
-                   prefix: str = "running_") -> DataFrame:
-    """Adds ``<prefix><c>``: the inclusive running ``how`` of each value column within its segment.
+                   prefix: str = "running_", inclusive: bool = True) -> DataFrame:
+    """Adds ``<prefix><c>``: the running ``how`` of each value column within its segment.
 
     ``ranged`` must come from :func:`range_slices` with keys starting with ``segment_cols``.
-    ``how`` is ``sum``, ``min`` or ``max``. Nulls in value columns are not allowed.
+    ``how`` is ``sum``, ``min`` or ``max``. With ``inclusive=False`` a row gets the aggregate of the
+    rows before it in its segment (0, +inf or -inf for the first). Value columns must not be null.
+    """
+    specs = [(c, how, inclusive, f"{prefix}{c}") for c in value_cols]
+    return running_aggregates(ranged, segment_cols, specs)
+
+
+def running_aggregates(ranged: DataFrame, segment_cols: list[str],
+                       specs: list[tuple[str, str, bool, str]]) -> DataFrame:
+    """Adds one running aggregate per spec ``(column, how, inclusive, output_name)``.
+
+    See :func:`segmented_scan`; all specs share one summary pass and one finishing pass.
     """
     segment_cols = list(segment_cols)
-    value_cols = list(value_cols)
-    out_names = [f"{prefix}{c}" for c in value_cols]
+    value_cols = [c for c, _, _, _ in specs]
+    hows = [h for _, h, _, _ in specs]
+    identity = np.array([_IDENTITY[h] for h in hows], dtype="float64")
 
-    # Pass 1: one summary row per slice.
     summary_schema = T.StructType(
         [T.StructField(SLICE, T.IntegerType()), T.StructField("_single", T.BooleanType()),
          T.StructField("_first", T.StringType()), T.StructField("_last", T.StringType())]
-        + [T.StructField(f"_agg{i}", T.DoubleType()) for i in range(len(value_cols))]
+        + [T.StructField(f"_agg{i}", T.DoubleType()) for i in range(len(specs))]
     )
 
     def seg_keys(pdf: pd.DataFrame) -> np.ndarray:
@@ -73,25 +80,35 @@ def segmented_scan(ranged: DataFrame, segment_cols: list[str], value_cols: list[
             key = key + "\x1f" + p
         return key.to_numpy(dtype=object)
 
+    def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        out = np.empty_like(a)
+        for j, h in enumerate(hows):
+            out[..., j] = (a[..., j] + b[..., j]) if h == "sum" else (
+                np.minimum(a[..., j], b[..., j]) if h == "min" else np.maximum(a[..., j], b[..., j]))
+        return out
+
     def local_scan(keys: np.ndarray, vals: np.ndarray, state_key, state_agg):
-        """Running aggregate of one batch, continuing (state_key, state_agg) from earlier rows."""
+        """Inclusive and exclusive running aggregates of one batch, continuing (state_key, state_agg)."""
         new_seg = np.empty(len(keys), dtype=bool)
-        new_seg[0] = keys[0] != state_key
+        new_seg[0] = (state_agg is None) or (keys[0] != state_key)
         new_seg[1:] = keys[1:] != keys[:-1]
         gid = np.cumsum(new_seg)
-        frame = pd.DataFrame(vals)
-        grouped = frame.groupby(gid, sort=False)
-        acc = {"sum": grouped.cumsum, "min": grouped.cummin, "max": grouped.cummax}[how]().to_numpy()
-        if not new_seg[0] and state_agg is not None:
-            head = gid == 0
-            carry = np.asarray(state_agg, dtype="float64")
-            if how == "sum":
-                acc[head] = acc[head] + carry
-            elif how == "min":
-                acc[head] = np.minimum(acc[head], carry)
-            else:
-                acc[head] = np.maximum(acc[head], carry)
-        return acc, keys[-1], list(acc[-1]), bool(new_seg[1:].any() or new_seg[0])
+        grouped = pd.DataFrame(vals).groupby(gid, sort=False)
+        parts = []
+        for j, h in enumerate(hows):
+            col = grouped[j]
+            parts.append({"sum": col.cumsum, "min": col.cummin, "max": col.cummax}[h]().to_numpy())
+        inc = np.column_stack(parts) if parts else np.empty((len(keys), 0))
+        if not new_seg[0]:
+            head = gid == gid[0]
+            inc[head] = combine(inc[head], np.broadcast_to(np.asarray(state_agg), inc[head].shape))
+        exc = np.empty_like(inc)
+        exc[1:] = inc[:-1]
+        exc[0] = identity if new_seg[0] else np.asarray(state_agg)
+        exc[new_seg] = identity
+        if not new_seg[0]:
+            exc[0] = np.asarray(state_agg)
+        return inc, exc, keys[-1], inc[-1].copy()
 
     def summarize(batches):
         slice_id = None
@@ -103,34 +120,33 @@ def segmented_scan(ranged: DataFrame, segment_cols: list[str], value_cols: list[
                 continue
             slice_id = int(pdf[SLICE].iloc[0])
             keys = seg_keys(pdf)
-            vals = pdf[value_cols].to_numpy(dtype="float64")
+            vals = np.column_stack([pdf[c].to_numpy(dtype="float64") for c in value_cols])
             if first is None:
                 first = keys[0]
-                last, agg = keys[0], None
-            _, last_new, agg, _ = local_scan(keys, vals, last, agg)
+            _, _, last, agg = local_scan(keys, vals, last, agg)
             if (keys != first).any():
                 single = False
-            last = last_new
         if slice_id is not None:
-            yield pd.DataFrame([[slice_id, single, first, last, *agg]],
+            yield pd.DataFrame([[slice_id, single, first, last, *agg.tolist()]],
                                columns=[f.name for f in summary_schema.fields])
 
-    needed = [SLICE, *segment_cols, *value_cols]
+    needed = list(dict.fromkeys([SLICE, *segment_cols, *value_cols]))
     rows = ranged.select(*needed).mapInPandas(summarize, summary_schema).collect()
     rows.sort(key=lambda r: r[SLICE])
 
     # Carry into each slice's first segment: the combined tail of earlier slices in that segment.
-    carries: dict[int, tuple[str, list[float]]] = {}
+    carries: dict[int, tuple[str, np.ndarray]] = {}
     run_key, run_agg = None, None
     for r in rows:
-        aggs = [r[f"_agg{i}"] for i in range(len(value_cols))]
+        aggs = np.array([r[f"_agg{i}"] for i in range(len(specs))], dtype="float64")
         if run_key is not None and r["_first"] == run_key:
-            carries[r[SLICE]] = (run_key, list(run_agg))
+            carries[r[SLICE]] = (run_key, run_agg.copy())
         if r["_single"] and run_key is not None and r["_last"] == run_key:
-            run_agg = [_COMBINE[how](a, b) for a, b in zip(run_agg, aggs)]
+            run_agg = combine(run_agg, aggs)
         else:
             run_key, run_agg = r["_last"], aggs
 
+    out_names = [o for _, _, _, o in specs]
     out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(n, T.DoubleType()) for n in out_names])
 
     def finish(batches):
@@ -146,9 +162,12 @@ def segmented_scan(ranged: DataFrame, segment_cols: list[str], value_cols: list[
                 if carry is not None:
                     state_key, state_agg = carry
             keys = seg_keys(pdf)
-            vals = pdf[value_cols].to_numpy(dtype="float64")
-            acc, state_key, state_agg, _ = local_scan(keys, vals, state_key, state_agg)
-            yield pdf.assign(**{n: acc[:, j] for j, n in enumerate(out_names)})
+            vals = np.column_stack([pdf[c].to_numpy(dtype="float64") for c in value_cols])
+            inc, exc, state_key, state_agg = local_scan(keys, vals, state_key, state_agg)
+            cols = {}
+            for j, (_, _, inclusive, name) in enumerate(specs):
+                cols[name] = inc[:, j] if inclusive else exc[:, j]
+            yield pdf.assign(**cols)
 
     return ranged.mapInPandas(finish, out_schema)
 
