@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelflow.session import ship_by_value
+
 HEX_PATTERN = r"\A([0-9a-fA-F]{2})*\z"
 
 
@@ -92,3 +94,6 @@ def encrypt(c, key: str, deterministic: bool = False) -> Column:
 def decrypt(c, key: str) -> Column:
     """Text from a token of :func:`encrypt`; a wrong key or damaged token gives null."""
     return F.try_aes_decrypt(from_hex(c), F.lit(key), F.lit("GCM")).cast("string")
+
+
+ship_by_value(__name__)

@@ -83,3 +83,21 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one job's files."""
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialises a module's functions and classes by value for executor-side Python.
+
+    Executors then need no installed copy of this package for the code that runs in tasks
+    (pandas UDFs, data sources, stateful stream functions).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(module_name)
+    if module is not None:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
