@@ -12,6 +12,7 @@ import gzip
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelflow.session import ship_by_value
 
@@ -39,7 +40,7 @@ def from_hex(c) -> Column:
     return F.when(text.rlike(HEX_PATTERN), F.unhex(text))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _pack(texts: pd.Series) -> pd.Series:
     def one(t):
         if t is None or (isinstance(t, float) and pd.isna(t)):
@@ -50,7 +51,7 @@ def _pack(texts: pd.Series) -> pd.Series:
     return texts.map(one)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _unpack(texts: pd.Series) -> pd.Series:
     def one(t):
         if t is None or (isinstance(t, float) and pd.isna(t)):
