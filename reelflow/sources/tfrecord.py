@@ -1,9 +1,10 @@
 """Typed training examples from LibSVM lines, and TFRecord files of ``tf.train.Example`` records.
 
-Writing runs on the executors through Spark's Python data source API: each task writes its
-records to a hidden temporary file, and the job commit publishes every task's file under its
-final name, so readers never see partial output. The data source needs a file system that the
-executors' Python processes can open by path (a local or mounted shared folder).
+Writing runs on the executors: each task encodes its partition into a hidden temporary file and
+returns the file's name; once the job has succeeded, the driver publishes exactly those files
+under their final names, so readers never see partial output and a retried task's abandoned
+attempt is never published. Reading back uses Spark's Python data source API. Both need a file
+system that the executors' Python processes can open by path (a local or mounted shared folder).
 
 Framing per record: little-endian uint64 length, masked CRC-32C of the length bytes, the
 payload, masked CRC-32C of the payload. Payloads are protobuf ``Example`` messages whose
@@ -17,9 +18,11 @@ import os
 import struct
 import uuid
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from reelflow.session import ship_by_value
 
@@ -34,18 +37,21 @@ def libsvm_to_examples(lines: DataFrame, line_col: str = "line", sep: str = " ")
     A repeated name keeps its last value.
     """
     tokens = F.filter(F.split(F.col(line_col), sep if sep != " " else " +"), lambda t: t != "")
-    label_num = F.get(tokens, 0).try_cast("double")
-    label = F.when(label_num == F.floor(label_num), label_num.cast("bigint"))
-    pairs = F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda t: F.struct(
-        F.regexp_extract(t, r"^([^:]*):", 1).alias("k"), F.regexp_extract(t, r"^[^:]*:(.*)$", 1).alias("v")))
-    last = F.filter(pairs, lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda q: q["k"] == p["k"]))
-    is_int = _ascii_digits
-    ints = F.map_from_entries(F.transform(F.filter(last, lambda p: is_int(p["v"])),
+    staged = lines.select(tokens.alias("_t"))
+    label_num = F.get(F.col("_t"), 0).try_cast("double")
+    pairs = F.transform(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))), lambda t: F.split(t, ":", 2))
+    staged = staged.select(F.when(label_num == F.floor(label_num), label_num.cast("bigint")).alias("label"),
+                           F.reverse(F.transform(pairs, lambda p: F.struct(
+                               F.get(p, 0).alias("k"), F.get(p, 1).alias("v")))).alias("_r"))
+    # Last value wins: keep the first occurrence of each name in the reversed list.
+    staged = staged.select("label", F.transform("_r", lambda p: p["k"]).alias("_k"), "_r")
+    last = F.filter("_r", lambda p, i: F.array_position(F.col("_k"), p["k"]) == i + 1)
+    staged = staged.select("label", F.reverse(last).alias("_p"))
+    ints = F.map_from_entries(F.transform(F.filter("_p", lambda p: _ascii_digits(p["v"])),
                                           lambda p: F.struct(p["k"], p["v"].try_cast("bigint"))))
-    floats = F.map_from_entries(F.transform(F.filter(last, lambda p: ~is_int(p["v"])),
+    floats = F.map_from_entries(F.transform(F.filter("_p", lambda p: ~_ascii_digits(p["v"])),
                                             lambda p: F.struct(p["k"], p["v"].try_cast("float"))))
-    return lines.select(label.alias("label"), ints.alias("ints"), floats.alias("floats")).filter(
-        F.col("label").isNotNull())
+    return staged.select("label", ints.alias("ints"), floats.alias("floats")).filter(F.col("label").isNotNull())
 
 
 def _ascii_digits(c: Column) -> Column:
@@ -214,44 +220,6 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-class _Written(WriterCommitMessage):
-    def __init__(self, temp: str | None, records: int):
-        self.temp = temp
-        self.records = records
-
-
-class _TFRecordWriter(DataSourceWriter):
-    def __init__(self, path: str, overwrite: bool):
-        self.path = _local(path)
-        self.overwrite = overwrite
-
-    def write(self, iterator) -> _Written:
-        os.makedirs(os.path.join(self.path, "_temporary"), exist_ok=True)
-        temp = os.path.join(self.path, "_temporary", f"{uuid.uuid4().hex}.tfrecord")
-        n = 0
-        with open(temp, "wb") as out:
-            for row in iterator:
-                out.write(frame(encode_example(row["label"], row["ints"], row["floats"])))
-                n += 1
-        return _Written(temp, n)
-
-    def commit(self, messages) -> None:
-        if self.overwrite:
-            for name in os.listdir(self.path):
-                if name.endswith(".tfrecord"):
-                    os.remove(os.path.join(self.path, name))
-        for i, m in enumerate(m for m in messages if m is not None and m.temp):
-            os.replace(m.temp, os.path.join(self.path, f"part-{i:05d}-{uuid.uuid4().hex[:8]}.tfrecord"))
-        temp_dir = os.path.join(self.path, "_temporary")
-        if os.path.isdir(temp_dir) and not os.listdir(temp_dir):
-            os.rmdir(temp_dir)
-
-    def abort(self, messages) -> None:
-        for m in messages:
-            if m is not None and m.temp and os.path.exists(m.temp):
-                os.remove(m.temp)
-
-
 class _FilePartition(InputPartition):
     def __init__(self, path: str):
         self.path = path
@@ -271,7 +239,7 @@ class _TFRecordReader(DataSourceReader):
 
 
 class TFRecordDataSource(DataSource):
-    """``tfrecord`` format: write and read ``(label, ints, floats)`` example tables."""
+    """``tfrecord`` format: read ``(label, ints, floats)`` example tables."""
 
     @classmethod
     def name(cls) -> str:
@@ -280,18 +248,43 @@ class TFRecordDataSource(DataSource):
     def schema(self) -> str:
         return EXAMPLE_SCHEMA
 
-    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
-        return _TFRecordWriter(self.options["path"], overwrite)
-
     def reader(self, schema) -> DataSourceReader:
         return _TFRecordReader(self.options["path"])
 
 
-def write_tfrecords(examples: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes (label, ints, floats) rows as TFRecord files under ``path``, one file per task."""
-    examples.sparkSession.dataSource.register(TFRecordDataSource)
-    os.makedirs(_local(path), exist_ok=True)
-    examples.select("label", "ints", "floats").write.format("tfrecord").mode(mode).save(path)
+def write_tfrecords(examples: DataFrame, path: str) -> int:
+    """Writes (label, ints, floats) rows as TFRecord files under ``path``; returns the record count.
+
+    One file per non-empty task partition, published only after the whole job has succeeded.
+    """
+    local = _local(path)
+    temp_dir = os.path.join(local, f"_temporary-{uuid.uuid4().hex}")
+    os.makedirs(temp_dir, exist_ok=True)
+
+    def write_partition(batches):
+        temp = os.path.join(temp_dir, f"{uuid.uuid4().hex}.tfrecord")
+        n = 0
+        with open(temp, "wb") as out:
+            for pdf in batches:
+                for label, ints, floats in zip(pdf["label"], pdf["ints"], pdf["floats"]):
+                    out.write(frame(encode_example(label, dict(ints) if ints is not None else {},
+                                                   dict(floats) if floats is not None else {})))
+                    n += 1
+        yield pd.DataFrame({"temp": [temp], "records": [n]})
+
+    written = examples.select("label", "ints", "floats").mapInPandas(
+        write_partition, "temp string, records bigint").collect()
+    total = 0
+    for i, row in enumerate(sorted(written, key=lambda r: r["temp"])):
+        if row["records"]:
+            os.replace(row["temp"], os.path.join(local, f"part-{i:05d}-{uuid.uuid4().hex[:8]}.tfrecord"))
+            total += row["records"]
+        else:
+            os.remove(row["temp"])
+    for leftover in os.listdir(temp_dir):
+        os.remove(os.path.join(temp_dir, leftover))
+    os.rmdir(temp_dir)
+    return total
 
 
 def read_tfrecords(spark, path: str) -> DataFrame:
