@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.session import work_path
-from reelflow.streaming import item_state
+from reelflow.streaming import item_state, pair_state
 
 
 def _source(data_dir: str) -> str:
@@ -37,6 +37,26 @@ def expire_state(spark: SparkSession, data_dir: str, ttl_hours: float = 24.0, wo
     return item_state.alive_items(spark, f"{work}/sink", now, ttl)
 
 
+def _pair_state(spark: SparkSession, data_dir: str, work_dir: str | None, max_files_per_trigger: int | None) -> str:
+    work = work_dir or work_path(spark, "pair_similarity")
+    query = pair_state.start_pair_similarity(spark, _source(data_dir), f"{work}/state", f"{work}/checkpoint",
+                                             max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return f"{work}/state"
+
+
+def stream_pair_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """(item, neighbor, weight, n): streamed pair weights, up to 30 heaviest neighbours per item."""
+    return pair_state.pair_weights(spark, _pair_state(spark, data_dir, work_dir, max_files_per_trigger))
+
+
+def stream_similar_items(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """(item, neighbor, sim, rank): each item's 20 most similar items, admitted by Hoeffding pruning."""
+    return pair_state.similar_items(spark, _pair_state(spark, data_dir, work_dir, max_files_per_trigger))
+
+
 _ITEMS = """u AS (SELECT DISTINCT seq, ts, update_key, rating FROM rating_updates
        WHERE NOT contains(update_key, '_') AND rating IS NOT NULL)"""
 
