@@ -37,9 +37,13 @@ def is_ascii_digits(c) -> Column:
 
 
 def unicode_digits_to_long(c) -> Column:
-    """The bigint value of an all-digit text in any script; null when not numeric or too large."""
+    """The bigint value of an all-digit text in any script; null when not numeric or too large.
+
+    ASCII digits (the common case) are cast directly; other scripts' digits are mapped first.
+    """
     c = _col(c)
-    return F.when(is_unicode_digits(c), F.translate(c, UNICODE_DIGITS, ASCII_EQUIVALENTS).try_cast("bigint"))
+    return (F.when(is_ascii_digits(c), c.try_cast("bigint"))
+            .when(is_unicode_digits(c), F.translate(c, UNICODE_DIGITS, ASCII_EQUIVALENTS).try_cast("bigint")))
 
 
 def ascii_digits_to_long(c) -> Column:

@@ -181,29 +181,30 @@ def apply_splits(df: DataFrame, splits: DataFrame, unbinned: list[str]) -> DataF
     """Replaces each binned numeric value by the smallest split point strictly above it, or the last.
 
     Columns in ``unbinned`` and columns without split points keep their values (as double); null
-    and NaN stay. Split points are collected (at most ``B + 1`` per column) and looked up by
-    binary search on the executors.
+    and NaN stay. The split points (at most ``B + 1`` per column, B <= 100,000) become a
+    ``Bucketizer`` for the binary search and a broadcast (index, point) table per column for the
+    lookup, so no per-row Python and no large literal enters the plan.
     """
+    spark = df.sparkSession
     points: dict[str, list[float]] = {}
     for r in splits.orderBy("column_name", "idx").collect():
         points.setdefault(r["column_name"], []).append(float(r["threshold"]))
-    binned = [c for c in points if c not in set(unbinned)]
-    out = df
-    if binned:
-        tmp = {c: f"_b_{k}" for k, c in enumerate(binned)}
-        bucketizer = Bucketizer(
-            splitsArray=[[float("-inf"), *points[c], float("inf")] for c in binned],
-            inputCols=[c for c in binned], outputCols=[tmp[c] for c in binned], handleInvalid="keep")
-        out = bucketizer.transform(out.select(*[F.col(c).cast("double").alias(c) if c in tmp else F.col(c)
-                                                for c in df.columns]))
-        for c in binned:
-            t = points[c]
-            arr = F.array(*[F.lit(x) for x in t])
-            idx = F.least(F.col(tmp[c]).cast("int"), F.lit(len(t) - 1)) + 1
-            value = F.when(F.col(c).isNull() | F.isnan(F.col(c)), F.col(c)).otherwise(F.element_at(arr, idx))
-            out = out.withColumn(c, value)
-        out = out.select(*df.columns)
-    return out
+    binned = [c for c in df.columns if c in points and c not in set(unbinned)]
+    if not binned:
+        return df
+    tmp = {c: f"_b_{k}" for k, c in enumerate(binned)}
+    bucketizer = Bucketizer(
+        splitsArray=[[float("-inf"), *points[c], float("inf")] for c in binned],
+        inputCols=binned, outputCols=[tmp[c] for c in binned], handleInvalid="keep")
+    out = bucketizer.transform(df.select(*[F.col(c).cast("double").alias(c) if c in tmp else F.col(c)
+                                           for c in df.columns]))
+    for k, c in enumerate(binned):
+        t = points[c]
+        lookup = spark.createDataFrame([(i, x) for i, x in enumerate(t)], f"_i_{k} int, _t_{k} double")
+        idx = F.least(F.col(tmp[c]).cast("int"), F.lit(len(t) - 1))
+        out = out.join(F.broadcast(lookup), idx == F.col(f"_i_{k}"), "left")
+        out = out.withColumn(c, F.when(F.col(c).isNull() | F.isnan(F.col(c)), F.col(c)).otherwise(F.col(f"_t_{k}")))
+    return out.select(*df.columns)
 
 
 def discretize(df: DataFrame, max_bins: int = 32, limit: int = DEFAULT_CATEGORY_LIMIT, fraction: float | None = None,

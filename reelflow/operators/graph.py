@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from reelflow.session import require_checkpoint_dir
 
 
+def heavy_sources(links: DataFrame, num_partitions: int) -> list:
+    """Sources holding more than one partition's average share of the link rows.
+
+    At most ``num_partitions`` sources can exceed that share, so the list is bounded.
+    """
+    total = links.count()
+    if total == 0:
+        return []
+    share = total / num_partitions
+    per_src = links.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(share))
+    return [r["src"] for r in per_src.collect()]
+
+
 def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str = "dst",
              checkpoint_every: int = 10) -> DataFrame:
     """(node, rank) after ``iterations`` rounds of undamped PageRank.
@@ -18,24 +31,43 @@ def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str
     is lost in the next round. No damping or normalisation.
 
     Repeated links are merged first into one weighted link (same linear map, fewer rows), and the
-    link table is hash-partitioned on its source and cached so each round shuffles only the
-    per-destination partial sums.
-    The growing plan is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
+    link table is hash-partitioned on its source and cached, so each round shuffles only the
+    per-destination partial sums. Sources with more than a partition's share of the links are
+    spread over salted partitions; their rank is replicated to every salt each round. The growing
+    plan is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
     """
+    spark = edges.sparkSession
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
              .join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("deg")).alias("w")))
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = links.repartition(n, "src").persist()
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = links.persist()
+    heavy = heavy_sources(links, n)
+    if heavy:
+        is_heavy = F.col("src").isin(heavy)
+        links = links.withColumn("_salt", F.when(is_heavy, F.pmod(F.xxhash64("dst"), F.lit(n))).otherwise(F.lit(0)))
+        salted = links.repartition(n, "src", "_salt").persist()
+        links.unpersist()
+        links = salted
+    else:
+        salted = links.repartition(n, "src").persist()
+        links.unpersist()
+        links = salted
     ranks = outdeg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     if iterations > checkpoint_every:
-        require_checkpoint_dir(edges.sparkSession)
+        require_checkpoint_dir(spark)
     for i in range(1, iterations + 1):
-        # Ranks arrive hash-partitioned on the node from the previous round's aggregation, matching
-        # the cached links: a shuffled hash join needs no further exchange, one shuffle per round.
-        r = ranks.hint("shuffle_hash")
-        sent = links.join(r, links["src"] == r["node"]).select("dst", (F.col("w") * F.col("rank")).alias("c"))
+        if heavy:
+            spread = F.when(F.col("node").isin(heavy), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+            r = ranks.withColumn("_salt", F.explode(spread)).hint("shuffle_hash")
+            cond = (links["src"] == r["node"]) & (links["_salt"] == r["_salt"])
+        else:
+            # Ranks arrive hash-partitioned on the node from the previous round's aggregation,
+            # matching the cached links: the shuffled hash join needs no further exchange.
+            r = ranks.hint("shuffle_hash")
+            cond = links["src"] == r["node"]
+        sent = links.join(r, cond).select("dst", (F.col("w") * F.col("rank")).alias("c"))
         ranks = sent.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("rank"))
         if i % checkpoint_every == 0 and i < iterations:
             ranks = ranks.checkpoint(eager=True)

@@ -41,3 +41,12 @@ def split_by_key_hash(df: DataFrame, key_cols: list[str], weights: tuple[float,
 def random_split(df: DataFrame, weights: tuple[float, ...] = (0.6, 0.4), seed: int = 11) -> list[DataFrame]:
     """Disjoint random split covering the input (Spark's ``randomSplit``)."""
     return df.randomSplit(list(weights), seed)
+
+
+def seeded_table(spark, n: int, columns: dict[str, int], num_partitions: int | None = None) -> DataFrame:
+    """An id range 0..n-1 with one uniform [0, 1) column per (name, seed), e.g. for demo feature tables.
+
+    Values come from a hash of (seed, id), so they do not depend on partitioning or task retries.
+    """
+    base = spark.range(0, n, 1, num_partitions)
+    return base.select("id", *[unit_hash(["id"], seed).alias(name) for name, seed in columns.items()])

@@ -61,3 +61,24 @@ def test_pagerank_drops_pages_without_inflow(spark):
     assert one == pytest.approx({"A": 1 / 3, "B": 2 / 3, "C": 1.0})
     two = {r.node: r.rank for r in pagerank(edges, 2).collect()}
     assert two == pytest.approx({"A": 1 / 9, "B": 2 / 9, "C": 2 / 3})
+
+
+def test_pagerank_with_a_heavy_source_matches_plain_rounds(spark):
+    # One page links to most pages; every page links back to it and to one neighbour.
+    edges = [("hub", f"p{i}") for i in range(60)] + [(f"p{i}", "hub") for i in range(60)] + \
+        [(f"p{i}", f"p{(i + 1) % 60}") for i in range(60)]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    from reelflow.operators.graph import heavy_sources
+    assert heavy_sources(df, 4) == ["hub"]
+    ranks = {"hub": 1.0, **{f"p{i}": 1.0 for i in range(60)}}
+    outdeg = {}
+    for s, _ in edges:
+        outdeg[s] = outdeg.get(s, 0) + 1
+    for _ in range(12):
+        new = {}
+        for s, d in edges:
+            if s in ranks:
+                new[d] = new.get(d, 0.0) + ranks[s] / outdeg[s]
+        ranks = new
+    got = {r.node: r.rank for r in pagerank(df, 12, checkpoint_every=5).collect()}
+    assert got == pytest.approx(ranks)

@@ -72,3 +72,13 @@ def test_cogroup_flattens_to_inner_join(skewed):
     keys = {g["key"] for g in grouped}
     assert "only_right" in keys and "unmatched" in keys and None not in keys
     assert all(list(g["events"]) == sorted(g["events"]) for g in grouped)
+
+
+def test_seeded_table_is_stable(spark):
+    from reelflow.operators.sampling import seeded_table, split_by_key_hash
+    a = seeded_table(spark, 1000, {"a": 10, "b": 27}, 3).collect()
+    b = seeded_table(spark, 1000, {"a": 10, "b": 27}, 7).collect()
+    assert a == b and all(0.0 <= r.a < 1.0 for r in a) and 0.4 < sum(r.a for r in a) / 1000 < 0.6
+    parts = split_by_key_hash(seeded_table(spark, 2000, {"x": 1}), ["id"], (0.6, 0.4), 11)
+    counts = {r.part: r["count"] for r in parts.groupBy("part").count().collect()}
+    assert sum(counts.values()) == 2000 and abs(counts["train"] - 1200) < 4 * (0.24 * 2000) ** 0.5
