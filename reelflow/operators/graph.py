@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.operators.skew import heavy_keys
 from reelflow.session import require_checkpoint_dir
 
 
 def heavy_sources(links: DataFrame, num_partitions: int) -> list:
-    """Sources holding more than one partition's average share of the link rows.
-
-    At most ``num_partitions`` sources can exceed that share, so the list is bounded.
-    """
-    total = links.count()
-    if total == 0:
-        return []
-    share = total / num_partitions
-    per_src = links.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(share))
-    return [r["src"] for r in per_src.collect()]
+    """Sources holding more than one partition's average share of the link rows (a bounded list)."""
+    return heavy_keys(links, "src", num_partitions)
 
 
 def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str = "dst",
