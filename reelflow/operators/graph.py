@@ -14,8 +14,12 @@ def heavy_sources(links: DataFrame, num_partitions: int) -> list:
     return heavy_keys(links, "src", num_partitions)
 
 
+# Link rows per partition the iteration aims for; small graphs then use few tasks per round.
+LINKS_PER_PARTITION = 500_000
+
+
 def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str = "dst",
-             checkpoint_every: int = 10) -> DataFrame:
+             checkpoint_every: int = 10, links_per_partition: int = LINKS_PER_PARTITION) -> DataFrame:
     """(node, rank) after ``iterations`` rounds of undamped PageRank.
 
     Every page with an out-link starts at 1.0. Each round a page u sends rank(u) / outdeg(u) along
@@ -25,7 +29,8 @@ def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str
 
     Repeated links are merged first into one weighted link (same linear map, fewer rows), and the
     link table is hash-partitioned on its source and cached, so each round shuffles only the
-    per-destination partial sums. Sources with more than a partition's share of the links are
+    per-destination partial sums. The partition count follows the link count (about
+    ``links_per_partition`` links each, at most ``spark.sql.shuffle.partitions``). Sources with more than a partition's share of the links are
     spread over salted partitions; their rank is replicated to every salt each round. The growing
     plan is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
     """
@@ -34,9 +39,11 @@ def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
              .join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("deg")).alias("w")))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = links.persist()
-    heavy = heavy_sources(links, n)
+    n_links = links.count()
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(configured, -(-n_links // links_per_partition)))
+    heavy = heavy_sources(links, n) if n > 1 else []
     if heavy:
         is_heavy = F.col("src").isin(heavy)
         links = links.withColumn("_salt", F.when(is_heavy, F.pmod(F.xxhash64("dst"), F.lit(n))).otherwise(F.lit(0)))

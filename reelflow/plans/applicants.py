@@ -107,7 +107,7 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB dialect), compared with the jobs by the tests.
 
 CAST_FEATURES_SQL = """SELECT app_id, CAST(age AS DOUBLE) AS age, CAST(work AS DOUBLE) AS work,
        CAST(house AS DOUBLE) AS house, CAST(credit AS DOUBLE) AS credit, income, debt_ratio, city, channel,

@@ -73,7 +73,7 @@ def op_type_count_job(spark: SparkSession, log_root: str, as_of: dt.date | str |
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB dialect), compared with the jobs by the tests.
 
 _DAY = "(SELECT log_day FROM op_log WHERE log_day IS NOT NULL GROUP BY log_day ORDER BY count(*) DESC, log_day DESC LIMIT 1)"
 

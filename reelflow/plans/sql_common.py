@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect) that test the jobs."""
+"""SQL fragments shared by the statements (DuckDB dialect) that state the jobs' expected results."""
 
 from reelflow.functions.digits import ASCII_EQUIVALENTS, UNICODE_DIGITS
 

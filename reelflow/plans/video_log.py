@@ -173,7 +173,7 @@ def protect_user_ids(spark: SparkSession, data_dir: str, key: str | None = None,
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB dialect), compared with the jobs by the tests.
 
 _DEDUPE = """d AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY event_uid ORDER BY log_day) AS rn FROM op_log) WHERE rn = 1)"""

@@ -80,5 +80,5 @@ def test_pagerank_with_a_heavy_source_matches_plain_rounds(spark):
             if s in ranks:
                 new[d] = new.get(d, 0.0) + ranks[s] / outdeg[s]
         ranks = new
-    got = {r.node: r.rank for r in pagerank(df, 12, checkpoint_every=5).collect()}
+    got = {r.node: r.rank for r in pagerank(df, 12, checkpoint_every=5, links_per_partition=40).collect()}
     assert got == pytest.approx(ranks)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, over the smallest test tables and the odd-rows tables."""
+"""Every job with an SQL statement of its result, over the smallest test tables and the odd-rows tables."""
 
 import os
 
