@@ -24,15 +24,24 @@ from pyspark.sql import types as T
 from reelflow.session import require_checkpoint_dir
 
 SLICE = "_slice"
+# Target input bytes per slice (from Catalyst's size estimate, before any action runs).
+BYTES_PER_SLICE = 128 * 1024 * 1024
 
 def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``keys``, with a ``_slice`` column, checkpointed.
 
-    ``keys`` are column names or sort expressions (``F.desc(...)``, ``asc_nulls_first``...).
+    ``keys`` are column names or sort expressions (``F.desc(...)``, ``asc_nulls_first``...). By
+    default the slice count follows the estimated input size (``BYTES_PER_SLICE`` each), at most
+    ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     if num_slices is None:
-        num_slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        configured = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        try:
+            estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        except Exception:
+            estimate = configured * BYTES_PER_SLICE
+        num_slices = max(1, min(configured, -(-estimate // BYTES_PER_SLICE)))
     ranged = df.repartitionByRange(num_slices, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn(SLICE, F.spark_partition_id())
     require_checkpoint_dir(spark)
