@@ -25,7 +25,7 @@ from reelflow.session import require_checkpoint_dir
 
 SLICE = "_slice"
 # Target input bytes per slice (from Catalyst's size estimate, before any action runs).
-BYTES_PER_SLICE = 128 * 1024 * 1024
+BYTES_PER_SLICE = 1024 * 1024
 
 def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``keys``, with a ``_slice`` column, checkpointed.
