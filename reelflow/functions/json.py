@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
-
 def _variant_array(c: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
 
 
-def normalized_object(e: Column) -> Column:
-    """A canonical text of a JSON object: keys sorted, every number written as a double."""
-    as_map = e.try_cast("map<string,variant>")
-    canon = F.transform_values(as_map, lambda k, v: F.when(
-        F.schema_of_variant(v).rlike(_NUMERIC_VARIANT), v.cast("double").cast("string")).otherwise(F.to_json(v)))
-    return F.to_json(canon)
+def normalized_object(m: Column) -> Column:
+    """A canonical text of a JSON object given as ``map<string, variant>``.
+
+    Keys come sorted from the variant encoding; every number is rewritten as a double, so 1, 1.0
+    and 1e0 give the same text while strings and nested values keep their JSON form.
+    """
+    return F.to_json(F.transform_values(m, lambda key, val: F.when(
+        F.to_json(val).rlike(r"^-?[0-9]"), val.cast("double").cast("string")).otherwise(F.to_json(val))))
 
 
 def explode_json_events(df: DataFrame, json_col: str, keep: list[str], k: str = "k", v: str = "v") -> DataFrame:
@@ -28,12 +27,12 @@ def explode_json_events(df: DataFrame, json_col: str, keep: list[str], k: str =
     null, malformed or non-array text gives no rows. Output: ``keep`` columns, ``k`` as text and
     ``v`` as a double (null when absent).
     """
-    arr = _variant_array(F.col(json_col))
-    objects = F.filter(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    entries = F.array_distinct(F.transform(objects, lambda e: F.struct(
-        normalized_object(e).alias("n"),
-        F.try_variant_get(e, f"$.{k}", "string").alias("k"),
-        F.try_variant_get(e, f"$.{v}", "double").alias("v"))))
+    objects = F.filter(F.transform(_variant_array(F.col(json_col)), lambda e: e.try_cast("map<string,variant>")),
+                       lambda m: m.isNotNull())
+    entries = F.array_distinct(F.transform(objects, lambda m: F.struct(
+        normalized_object(m).alias("n"),
+        F.element_at(m, F.lit(k)).try_cast("string").alias("k"),
+        F.element_at(m, F.lit(v)).try_cast("double").alias("v"))))
     exploded = df.select(*keep, F.explode(entries).alias("_e"))
     return exploded.select(*keep, F.col("_e.k").alias(k), F.col("_e.v").alias(v))
 
