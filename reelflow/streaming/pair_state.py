@@ -86,11 +86,13 @@ def _top(df: DataFrame, key: str, order: list, k: int) -> DataFrame:
 
 
 def apply_batch(state: dict[str, DataFrame], batch: DataFrame, keep: int = 30, k: int = 20,
-                delta: float = 0.95, materialize=None) -> dict[str, DataFrame]:
+                delta: float = 0.95, materialize=None, dedupe_horizon=None) -> dict[str, DataFrame]:
     """The next state tables from the previous ones and one micro-batch of updates.
 
     ``materialize(name, df)`` may store a table and return it read back, so later steps build on
-    the stored table instead of recomputing it.
+    the stored table instead of recomputing it. With ``dedupe_horizon`` (a timedelta) the seen
+    deliveries older than the newest time minus the horizon are forgotten, bounding that table;
+    a repeated delivery arriving later than that would then count again.
     """
     materialize = materialize or (lambda name, df: df)
     fresh = batch.dropDuplicates(["seq"]).join(state["seen"].select("seq"), "seq", "left_anti")
@@ -129,7 +131,12 @@ def apply_batch(state: dict[str, DataFrame], batch: DataFrame, keep: int = 30, k
     lists = materialize("lists", _top(kept.unionByName(updated), "item", [F.col("sim").desc(),
                                                                           F.col("neighbor").asc()], k))
 
-    seen = materialize("seen", state["seen"].unionByName(fresh.select("seq", "ts")).dropDuplicates(["seq"]))
+    seen = state["seen"].unionByName(fresh.select("seq", "ts")).dropDuplicates(["seq"])
+    if dedupe_horizon is not None:
+        newest = seen.agg(F.max("ts")).first()[0]
+        if newest is not None:
+            seen = seen.filter(F.col("ts") >= F.lit(newest - dedupe_horizon))
+    seen = materialize("seen", seen)
     return {"items": items, "pairs": pairs, "lists": lists, "seen": seen}
 
 
@@ -182,21 +189,38 @@ class VersionedState:
     def publish(self, batch_id: int) -> None:
         self.fs.create(self._path(f"{self.root}/v={batch_id}/{PUBLISHED}"), True).close()
 
+    def drop(self, batch_id: int) -> None:
+        """Deletes one version folder (only called for versions written by the same run)."""
+        path = self._path(f"{self.root}/v={batch_id}")
+        if self.fs.exists(path):
+            self.fs.delete(path, True)
+
     def latest(self) -> dict[str, DataFrame]:
         versions = self.published()
         return self.read(versions[-1] if versions else None)
 
 
 def start_pair_similarity(spark: SparkSession, source: str, state_root: str, checkpoint: str, keep: int = 30,
-                          k: int = 20, delta: float = 0.95, max_files_per_trigger: int | None = None):
-    """Starts the pair-similarity stream over what is available; returns the streaming query."""
+                          k: int = 20, delta: float = 0.95, max_files_per_trigger: int | None = None,
+                          dedupe_horizon=None):
+    """Starts the pair-similarity stream over what is available; returns the streaming query.
+
+    When batch ``b`` starts, every earlier batch is committed, so versions this run wrote below
+    the one ``b`` reads are deleted: at most two versions from the run stay on disk.
+    """
     store = VersionedState(spark, state_root)
+    written: list[int] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        base = store.before(batch_id)
+        for old in [v for v in written if base is not None and v < base]:
+            store.drop(old)
+            written.remove(old)
         batch = batch.persist()
-        previous = store.read(store.before(batch_id))
-        apply_batch(previous, batch, keep, k, delta, store.begin(batch_id))
+        apply_batch(store.read(base), batch, keep, k, delta, store.begin(batch_id), dedupe_horizon)
         store.publish(batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
         batch.unpersist()
 
     updates = read_update_stream(spark, source, max_files_per_trigger)

@@ -110,3 +110,15 @@ def test_micro_batches_match_plain_walk(spark, scratch):
     for r in pair_state.similar_items(spark, f"{scratch}/state").collect():
         got_lists.setdefault(r.item, {})[r.neighbor] = r.sim
     assert got_lists == want_lists
+
+
+def test_old_versions_are_dropped_and_horizon_bounds_seen(spark, scratch):
+    rows = [(s, T0 + dt.timedelta(hours=s), str(s % 4), 3, 1) for s in range(1, 41)]
+    write_files(f"{scratch}/src", [rows[:10], rows[10:20], rows[20:30], rows[30:]])
+    q = pair_state.start_pair_similarity(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt",
+                                         max_files_per_trigger=1, dedupe_horizon=dt.timedelta(hours=5))
+    q.awaitTermination()
+    store = pair_state.VersionedState(spark, f"{scratch}/state")
+    assert len(store.published()) <= 2
+    seen = [r.seq for r in store.latest()["seen"].collect()]
+    assert sorted(seen) == list(range(35, 41))
