@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,16 +182,13 @@ def running_aggregates(ranged: DataFrame, segment_cols: list[str],
 
 
 def with_position(df: DataFrame, order: list, name: str = "pos", num_slices: int | None = None) -> DataFrame:
-    """Numbers rows 1, 2, ... in the total order ``order`` (ties in arbitrary but fixed order)."""
-    ranged = range_slices(df.withColumn("_one", F.lit(1.0)), order, num_slices)
+    """Numbers rows 1, 2, ... in the total order ``order`` (ties in arbitrary but fixed order).
+
+    Tied rows are told apart by a row id, so even a large group of identical rows is spread over
+    several slices instead of landing in one.
+    """
+    tagged = df.withColumn("_one", F.lit(1.0)).withColumn("_tie", F.monotonically_increasing_id())
+    ranged = range_slices(tagged, [*order, F.col("_tie")], num_slices)
     scanned = segmented_scan(ranged, [], ["_one"], "sum", prefix="_pos")
     cols = [c for c in df.columns]
     return scanned.select(F.col("_pos_one").cast("bigint").alias(name), *cols)
-
-
-def order_key(c: str, ascending: bool = True, nulls_first: bool | None = None) -> Column:
-    """A sort expression with explicit null placement (Spark's defaults when ``nulls_first`` is None)."""
-    col = F.col(c)
-    if ascending:
-        return col.asc_nulls_first() if nulls_first in (None, True) else col.asc_nulls_last()
-    return col.desc_nulls_last() if nulls_first in (None, False) else col.desc_nulls_first()

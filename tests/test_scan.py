@@ -37,3 +37,11 @@ def test_positions_follow_the_order_with_repeats(spark):
     def key(t):
         return ("" if t[0] is None else "~" + t[0], t[1])
     assert [(r.k, r.n) for r in out] == sorted(rows, key=key)
+
+
+def test_identical_rows_spread_over_slices(spark):
+    df = spark.createDataFrame([("same", 1)] * 4000 + [("a", 2)] * 10, "k string, n int").repartition(4)
+    out = with_position(df, ["k", "n"], "pos", 4)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) < 3000
+    assert sorted(r.pos for r in out.collect()) == list(range(1, 4011))
