@@ -47,6 +47,28 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
+# Source bytes per state partition when the partition count is derived from the backlog.
+SOURCE_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
+
+def stream_session(spark: SparkSession, source: str, state_partitions: int | None = None) -> SparkSession:
+    """A child session for one stream, with its own state-partition count.
+
+    The count is fixed when a stream first starts. By default it follows the source's current
+    size (``SOURCE_BYTES_PER_PARTITION`` each), at most the caller's
+    ``spark.sql.shuffle.partitions``; the caller's session settings are not changed.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if state_partitions is None:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(source)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        size = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+        state_partitions = max(1, min(configured, -(-size // SOURCE_BYTES_PER_PARTITION)))
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def read_update_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rating updates as a file stream from a folder of Parquet files (or one Parquet file)."""
     reader = spark.readStream.schema(UPDATE_SCHEMA)
@@ -117,8 +139,10 @@ def _run(query_frame: DataFrame, sink: str, checkpoint: str, available_now: bool
 
 
 def start_item_weights(spark: SparkSession, source: str, sink: str, checkpoint: str, keep: int = 30,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       state_partitions: int | None = None):
     """Starts the weights stream; each item's weight is the sum of its ``keep`` newest ratings."""
+    spark = stream_session(spark, source, state_partitions)
     updates = item_updates(read_update_stream(spark, source, max_files_per_trigger))
     stateful = updates.groupBy("item").applyInPandasWithState(
         _last_n_weights(keep), WEIGHT_OUTPUT, WEIGHT_STATE, "update", GroupStateTimeout.NoTimeout)
@@ -126,8 +150,10 @@ def start_item_weights(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def start_expiry(spark: SparkSession, source: str, sink: str, checkpoint: str, ttl: dt.timedelta,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 state_partitions: int | None = None):
     """Starts the expiry stream: per item its newest update time, removed after ``ttl`` idle."""
+    spark = stream_session(spark, source, state_partitions)
     delay_ms = int(ttl / dt.timedelta(milliseconds=1)) + 1
     raw = read_update_stream(spark, source, max_files_per_trigger).withWatermark("ts", f"{delay_ms} milliseconds")
     stateful = item_updates(raw).groupBy("item").applyInPandasWithState(

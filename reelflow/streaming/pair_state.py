@@ -28,7 +28,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.streaming.item_state import read_update_stream
+from reelflow.streaming.item_state import read_update_stream, stream_session
 
 ITEMS_SCHEMA = "item string, seq bigint, rating bigint, ts timestamp"
 PAIRS_SCHEMA = "item string, neighbor string, weight bigint, n bigint, ts timestamp"
@@ -202,12 +202,13 @@ class VersionedState:
 
 def start_pair_similarity(spark: SparkSession, source: str, state_root: str, checkpoint: str, keep: int = 30,
                           k: int = 20, delta: float = 0.95, max_files_per_trigger: int | None = None,
-                          dedupe_horizon=None):
+                          dedupe_horizon=None, state_partitions: int | None = None):
     """Starts the pair-similarity stream over what is available; returns the streaming query.
 
     When batch ``b`` starts, every earlier batch is committed, so versions this run wrote below
     the one ``b`` reads are deleted: at most two versions from the run stay on disk.
     """
+    spark = stream_session(spark, source, state_partitions)
     store = VersionedState(spark, state_root)
     written: list[int] = []
 
