@@ -50,3 +50,17 @@ def seeded_table(spark, n: int, columns: dict[str, int], num_partitions: int | N
     """
     base = spark.range(0, n, 1, num_partitions)
     return base.select("id", *[unit_hash(["id"], seed).alias(name) for name, seed in columns.items()])
+
+
+def train_test_split(df: DataFrame, weights: tuple[float, ...] = (0.6, 0.4), seed: int = 11,
+                     key_cols: list[str] | None = None) -> list[DataFrame]:
+    """Disjoint parts covering the input, one per weight.
+
+    With ``key_cols`` (a unique key) each row's part comes from a seeded hash of its key, so the
+    split does not depend on partitioning; otherwise Spark's ``randomSplit`` is used.
+    """
+    if not key_cols:
+        return random_split(df, weights, seed)
+    names = tuple(f"part{i}" for i in range(len(weights)))
+    tagged = split_by_key_hash(df, key_cols, weights, seed, names, "_part")
+    return [tagged.filter(F.col("_part") == n).drop("_part") for n in names]
