@@ -55,15 +55,17 @@ def stream_session(spark: SparkSession, source: str, state_partitions: int | Non
     """A child session for one stream, with its own state-partition count.
 
     The count is fixed when a stream first starts. By default it follows the source's current
-    size (``SOURCE_BYTES_PER_PARTITION`` each), at most the caller's
-    ``spark.sql.shuffle.partitions``; the caller's session settings are not changed.
+    size (``SOURCE_BYTES_PER_PARTITION`` each) but is at least the cluster's default parallelism,
+    so the per-item state functions run on every core, and at most the caller's
+    ``spark.sql.shuffle.partitions``. The caller's session settings are not changed.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if state_partitions is None:
         jpath = spark._jvm.org.apache.hadoop.fs.Path(source)
         fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
         size = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
-        state_partitions = max(1, min(configured, -(-size // SOURCE_BYTES_PER_PARTITION)))
+        cores = spark.sparkContext.defaultParallelism
+        state_partitions = max(1, min(configured, max(cores, -(-size // SOURCE_BYTES_PER_PARTITION))))
     child = spark.newSession()
     child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child
