@@ -106,3 +106,15 @@ def test_cell_range_and_sum(spark):
     total = sum_numeric_cells(scan).first()
     assert (total.total, total.cells) == (5 + 7 + 7 + 45, 4)
     assert tuple(sum_numeric_cells(scan_cell_range(cells, "x", "y", "count", "sum")).first()) == (0, 0)
+
+
+def test_day_keys_use_the_utc_date_in_any_session_zone(spark):
+    df = one_col(spark, ["[01/Oct/2026:07:30:00 +0800]", "[01/Oct/2026:23:30:00 -0300]"])
+    dash, _ = day_keys(parse_log_time("c"), 0, "2026-01-01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r.d for r in df.select(dash.alias("d")).collect()] == ["2026-09-30", "2026-10-02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
