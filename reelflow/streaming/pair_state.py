@@ -46,15 +46,19 @@ def stream_similarity(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """
     wi = weights.select(F.col("item"), F.col("weight").alias("_wi"))
     wj = weights.select(F.col("item").alias("neighbor"), F.col("weight").alias("_wj"))
-    raw = F.col("weight") / F.sqrt(F.col("_wi") * F.col("_wj"))
+    raw = F.try_divide(F.col("weight"), F.sqrt(F.col("_wi") * F.col("_wj")))
     sim = (raw * 1000).cast("bigint") / F.lit(1000.0)
     scored = pairs.join(wi, "item").join(wj, "neighbor")
-    return scored.select("item", "neighbor", F.when(sim < 1, sim).otherwise(F.lit(0.0)).alias("sim"), "n")
+    return scored.select("item", "neighbor", F.coalesce(F.when(sim < 1, sim), F.lit(0.0)).alias("sim"), "n")
 
 
 def hoeffding_epsilon(n: str = "n", delta: float = 0.95):
-    """sqrt(ln(1/delta) / 2n): the Hoeffding bound on a mean of n observations in [0, 1]."""
-    return F.sqrt(F.lit(math.log(1.0 / delta)) / (F.col(n).cast("double") * 2))
+    """sqrt(ln(1/delta) / 2n): the Hoeffding bound on a mean of n observations in [0, 1].
+
+    With no observations (n of 0 or null) the bound is infinite.
+    """
+    bound = F.sqrt(F.try_divide(F.lit(math.log(1.0 / delta)), F.col(n).cast("double") * 2))
+    return F.coalesce(bound, F.lit(float("inf")))
 
 
 def list_floor(lists: DataFrame, k: int = 20) -> DataFrame:
