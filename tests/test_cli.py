@@ -9,3 +9,14 @@ def test_runner_lists_the_named_jobs():
                  "video_area_cogroup", "cell_sum_job", "svm_training_job"):
         assert name in found
     assert "op_type_count_job" not in found and "read_stat_lines" not in found
+
+
+def test_every_module_imports_without_a_session():
+    import importlib
+    import pkgutil
+
+    import reelflow
+    names = [m.name for m in pkgutil.walk_packages(reelflow.__path__, "reelflow.")]
+    for name in names:
+        importlib.import_module(name)
+    assert len(names) > 30
