@@ -60,10 +60,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
 
     One row per input row, in no particular order; all other columns are kept. A null or empty text
     has no ids. Special tokens in a text are encoded as ordinary text. A column ``ids`` of the input
-    is replaced.
+    is replaced. ``docs`` must be a stored table or a projection of one, as it is read twice.
     """
     docs = docs.drop("ids") if text_col != "ids" else docs
-    blocks = word_blocks(docs, text_col, cut_at_spaces)
+    blocks = word_blocks(docs, text_col, cut_at_spaces, keep=False)
 
     answer = "block long, bucket int, sizes binary, ids binary"
 
@@ -91,15 +91,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
 
     def rebuild(columns: list[pa.Array], sizes: np.ndarray, codes: np.ndarray, tables: list) -> pa.Table:
         from reelflow.llm.word_blocks import unsqueeze
-        ids_of: dict[int, bytes] = {}
+        table = [b""] * sum(len(own) for _, own in tables)
         for row, own in tables:
             ends = np.cumsum(unsqueeze(row["sizes"], np.uint32)) * 4
             raw = unsqueeze(row["ids"], np.uint32).astype("<u4").tobytes()
             start = 0
             for code, end in zip(own.tolist(), ends.tolist()):
-                ids_of[code] = raw[start:end]
+                table[code] = raw[start:end]
                 start = end
-        table = [ids_of[i] for i in range(len(ids_of))]
         out, start = [], 0
         for n in sizes.tolist():
             out.append(b"".join(map(table.__getitem__, codes[start:start + n].tolist())))

@@ -5,16 +5,21 @@ encoding, language-model scoring) is done once per distinct word of the whole co
 
 1. :func:`word_blocks` cuts every task's documents into blocks of bounded text. A block keeps its
    distinct words, spread over buckets by the word's hash, and each document's words as positions
-   in that word list. The table is stored, so block ids stay fixed when tasks are repeated.
+   in that word list. A block's id is a digest of its place and content.
 2. :func:`bucket_packs` explodes the blocks' words by bucket. All copies of one word meet in one
    bucket; even the commonest word is there once per block, never once per occurrence.
 3. :func:`join_back` returns each bucket's per-word results to the blocks and rebuilds documents.
 
+Blocks are read twice, for their words and for their documents. They are stored for that, or built again
+(``keep=False``), which takes half the disk and needs input that gives the same rows in the same
+partitions each time, as a stored table does; other input raises an error, never a wrong result.
+
 Memory per task is bounded by one block or one bucket. Documents need no unique key.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -32,7 +37,7 @@ from reelflow.session import ship_by_value
 
 ship_by_value(__name__)
 
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 BUCKET_BYTES = 8_000_000
 # UTF-8 text never holds this byte.
 WORD_END = b"\xff"
@@ -59,8 +64,8 @@ def unpack_words(data: bytes) -> list[bytes]:
 
 
 def word_blocks(docs: DataFrame, text_col: str, split: Callable[[bytes], list[bytes]],
-                counted: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Stored blocks of ``docs``: (block, docs, sizes, codes, buckets, packs).
+                counted: str | None = None, keep: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Blocks of ``docs``: (block, docs, sizes, codes, buckets, packs).
 
     ``split`` turns a text (UTF-8, empty for null) into words without the byte 0xFF. ``docs`` keeps
     every other column of the input; ``sizes`` has each document's number of words. ``packs`` holds
@@ -81,7 +86,7 @@ def word_blocks(docs: DataFrame, text_col: str, split: Callable[[bytes], list[by
         from pyspark import TaskContext
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = to_arrow_schema(schema)
-        ids = count(TaskContext.get().partitionId() << 32)
+        places = count(TaskContext.get().partitionId() << 32)
         code_of, held, sizes, codes, marks, size = defaultdict(count().__next__), [], [], [], [], 0
 
         def finish() -> pa.RecordBatch:
@@ -100,7 +105,11 @@ def word_blocks(docs: DataFrame, text_col: str, split: Callable[[bytes], list[by
                 if len(own):
                     packs.append({"bucket": b, "words": pack_words([words[i] for i in own.tolist()]),
                                   "counts": squeeze(seen[own]) if counted else None})
-            row = {"block": next(ids), "docs": held, "sizes": squeeze(lengths), "codes": squeeze(all_codes),
+            digest = hashlib.blake2b(str(next(places)).encode(), digest_size=8)
+            digest.update(WORD_END.join(words))
+            digest.update(all_codes)
+            digest.update(lengths)
+            row = {"block": int.from_bytes(digest.digest(), "little", signed=True), "docs": held, "sizes": squeeze(lengths), "codes": squeeze(all_codes),
                    "buckets": squeeze(bucket), "packs": packs}
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
@@ -122,7 +131,8 @@ def word_blocks(docs: DataFrame, text_col: str, split: Callable[[bytes], list[by
         if held:
             yield finish()
 
-    return stored(docs.mapInArrow(build, schema), "word_blocks")
+    blocks = docs.mapInArrow(build, schema)
+    return stored(blocks, "word_blocks") if keep else blocks
 
 
 def bucket_packs(blocks: DataFrame) -> DataFrame:
@@ -138,17 +148,19 @@ def join_back(blocks: DataFrame, answers: DataFrame, rebuild: Callable, schema:
     word counts and word codes, and ``tables``: pairs of a bucket's row and the codes of its words in order.
     It returns an Arrow table with ``schema``.
     """
-    n = max(1, min(4 * blocks.select("block").count(), 4 * task_count(blocks.sparkSession)))
+    n = 2 * task_count(blocks.sparkSession)
     left = blocks.select("block", "docs", "sizes", "codes", "buckets").repartition(n, "block")
 
     def gather(own: pa.Table, results: pa.Table) -> pa.Table:
-        bucket = unsqueeze(own["buckets"][0].as_py(), np.uint16)
+        bucket = unsqueeze(own["buckets"][0].as_py(), np.uint16) if own.num_rows else np.empty(0)
         order = np.argsort(bucket, kind="stable")
         sorted_buckets = bucket[order]
         tables = []
         for row in results.to_pylist():
             lo, hi = np.searchsorted(sorted_buckets, [row["bucket"], row["bucket"] + 1])
             tables.append((row, order[lo:hi]))
+        if not own.num_rows or sum(len(codes) for _, codes in tables) != len(bucket):
+            raise RuntimeError("the documents changed between two reads; store them first")
         docs = own["docs"].chunk(0).flatten()
         return rebuild(docs.flatten(), unsqueeze(own["sizes"][0].as_py(), np.uint32),
                        unsqueeze(own["codes"][0].as_py(), np.uint32), tables)
