@@ -2,10 +2,10 @@
 
 Texts are sets of five-word shingles, weighted by a dampened count. Documents with equal sets are one class at
 once, so thousands of copies cost no more than one. The classes' signatures are cut into bands; classes that
-agree on a whole band share a bucket. In each bucket all are compared with its smallest member, and those
-that differ from it also with every other member, so no similar pair of a bucket is missed, and a
-bucket of alike texts costs one comparison for each. A pair is a link if the exact Jaccard
-similarity of the two shingle sets is high enough. Groups are the connected components of the links.
+agree on a whole band share a bucket. In each bucket all are compared with its smallest member, then with
+eight times as many members in each round, until all pairs are compared or links join the bucket together.
+So no group is split, and a bucket of alike texts costs few comparisons for each. A pair is a link if the exact
+Jaccard similarity of the two shingle sets is high enough. Groups are the connected components of the links.
 
 With 30 bands of 6 registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.common import lookup_side, read_table, stored
@@ -31,6 +31,8 @@ THRESHOLD = 0.8
 BANDS, BAND_REGISTERS = 30, 6
 # Shingles that one call of the signature step takes; a longer text goes alone.
 SHINGLES_AT_ONCE = 1_000_000
+# How many times more members of a bucket lead comparisons in each round.
+LEADERS = 8
 # ASCII characters that are in no word.
 BREAKS = r"[\x00-/:-@\[-`{-\x7f]+"
 
@@ -124,14 +126,26 @@ def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str
     shared = stored(rows.join(lookup_side(buckets), "band"), "bucket_rows")
     sets = stored_sets(docs, stored(shared.select("id").distinct(), "compared_ids"), key, text_col)
     to_first = shared.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    near_first = similar(to_first, sets, threshold)
-
-    apart = shared.filter("n > 2 AND id > first").join(
-        near_first.select(F.col("a").alias("first"), F.col("b").alias("id")), ["first", "id"], "left_anti")
-    others = shared.filter("n > 2 AND id > first").select("band", F.col("id").alias("other"))
-    rest = stored(apart.select("band", "id"), "apart_rows").join(others, "band").filter("id != other")
-    pairs = rest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    return near_first.union(similar(pairs, sets, threshold))
+    links = similar(to_first, sets, threshold)
+
+    # More members of each bucket become leaders until all are compared or its classes hang together.
+    place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+    compared = 1
+    while True:
+        groups = lookup_side(components(links)).withColumnRenamed("node", "id")
+        rows = shared.filter(F.col("n") > compared + 1).join(groups, "id", "left").select(
+            "band", "id", F.coalesce("component", "id").alias("component"))
+        mixed = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+        rows = stored(rows.join(lookup_side(stored(mixed.select("band"), "mixed_buckets")), "band"), "mixed_rows")
+        if rows.isEmpty():
+            return links
+        leaders = rows.withColumn("place", place).filter(F.col("place") <= LEADERS * compared)
+        leaders = stored(leaders.filter(F.col("place") > compared), "leaders").select(
+            "band", F.col("id").alias("leader"), F.col("component").alias("other"))
+        pairs = rows.join(lookup_side(leaders), "band").filter("component != other").select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        links = stored(links.union(similar(pairs, sets, threshold)), "class_links")
+        compared *= LEADERS
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
