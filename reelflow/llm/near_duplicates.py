@@ -2,9 +2,10 @@
 
 Texts are sets of five-word shingles, weighted by a dampened count. Documents with equal sets are one class at
 once, so thousands of copies cost no more than one. The classes' signatures are cut into bands; classes that
-agree on a whole band share a bucket. In each bucket all are compared with its smallest member, then with
-eight times as many members in each round, until all pairs are compared or links join the bucket together.
-So no group is split, and a bucket of alike texts costs few comparisons for each. A pair is a link if the exact
+agree on a whole band share a bucket. In each bucket all are compared with one member, then with eight times as
+many in each round, until all pairs are compared or links join the bucket together. Members with most
+bucket mates lead first: the original of many edited copies is closer to each than they are to one
+another. So no group is split, and a bucket of alike texts costs few comparisons for each. A pair is a link if the exact
 Jaccard similarity of the two shingle sets is high enough. Groups are the connected components of the links.
 
 With 30 bands of 6 registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999.
@@ -121,31 +122,29 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str, threshold: float) -> DataFrame:
     """Links (a, b) between classes, each named by its smallest document; ``classes`` has (id, bands)."""
     rows = classes.select("id", F.explode("bands").alias("band"))
-    buckets = stored(rows.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"),
-                     "buckets")
+    buckets = stored(rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
     shared = stored(rows.join(lookup_side(buckets), "band"), "bucket_rows")
-    sets = stored_sets(docs, stored(shared.select("id").distinct(), "compared_ids"), key, text_col)
-    to_first = shared.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = similar(to_first, sets, threshold)
+    mates = stored(shared.groupBy("id").agg(F.sum("n").alias("mates")), "compared_ids")
+    sets = stored_sets(docs, mates.select("id"), key, text_col)
+    shared = stored(shared.join(lookup_side(mates), "id"), "bucket_rows")
 
-    # More members of each bucket become leaders until all are compared or its classes hang together.
-    place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
-    compared = 1
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("mates"), "id"))
+    links = docs.sparkSession.createDataFrame([], sets.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
+    compared, limit = 0, 1
     while True:
         groups = lookup_side(components(links)).withColumnRenamed("node", "id")
-        rows = shared.filter(F.col("n") > compared + 1).join(groups, "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component"))
+        rows = shared.filter(F.col("n") > compared + 1).join(groups, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
         mixed = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
         rows = stored(rows.join(lookup_side(stored(mixed.select("band"), "mixed_buckets")), "band"), "mixed_rows")
         if rows.isEmpty():
             return links
-        leaders = rows.withColumn("place", place).filter(F.col("place") <= LEADERS * compared)
-        leaders = stored(leaders.filter(F.col("place") > compared), "leaders").select(
-            "band", F.col("id").alias("leader"), F.col("component").alias("other"))
+        leaders = rows.withColumn("place", place).filter(F.col("place") <= limit).filter(F.col("place") > compared)
+        leaders = stored(leaders.select("band", F.col("id").alias("leader"), F.col("component").alias("other")), "leaders")
         pairs = rows.join(lookup_side(leaders), "band").filter("component != other").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         links = stored(links.union(similar(pairs, sets, threshold)), "class_links")
-        compared *= LEADERS
+        compared, limit = limit, limit * LEADERS
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
