@@ -7,7 +7,9 @@ Arrow-batched pandas UDF over the Python standard library.
 from __future__ import annotations
 
 import base64
+import codecs
 import gzip
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column
@@ -40,39 +42,46 @@ def from_hex(c) -> Column:
     return F.when(text.rlike(HEX_PATTERN), F.unhex(text))
 
 
-@F.pandas_udf(T.StringType())
-def _pack(texts: pd.Series) -> pd.Series:
-    def one(t):
-        if t is None or (isinstance(t, float) and pd.isna(t)):
-            return None
-        if t == "":
-            return ""
-        return base64.b64encode(gzip.compress(t.encode("utf-8"), compresslevel=6)).decode("ascii")
-    return texts.map(one)
+def pack_text(c, charset: str = "UTF-8") -> Column:
+    """Text -> single-line Base64 of a gzip stream of its bytes in ``charset``; null and empty pass through.
+
+    A character that the set lacks is an error, as unpacking could not bring it back.
+    """
+    codecs.lookup(charset)
 
+    @F.pandas_udf(T.StringType())
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t if pd.isna(t) or t == "" else base64.b64encode(
+            gzip.compress(t.encode(charset), compresslevel=6)).decode("ascii"))
+    return pack(_col(c))
 
-@F.pandas_udf(T.StringType())
-def _unpack(texts: pd.Series) -> pd.Series:
-    def one(t):
-        if t is None or (isinstance(t, float) and pd.isna(t)):
-            return None
-        if t.strip() == "":
-            return t
+
+def unpack_text(c, charset: str = "UTF-8") -> Column:
+    """Inverse of :func:`pack_text`; blank text passes through, undecodable text gives null."""
+    codecs.lookup(charset)
+
+    def one(text):
+        if pd.isna(text) or text.strip() == "":
+            return text
         try:
-            return gzip.decompress(base64.b64decode(t, validate=False)).decode("utf-8")
-        except Exception:
+            return gzip.decompress(base64.b64decode(text, validate=False)).decode(charset)
+        except (ValueError, OSError, EOFError, zlib.error):
             return None
-    return texts.map(one)
 
+    @F.pandas_udf(T.StringType())
+    def unpack(texts: pd.Series) -> pd.Series:
+        return texts.map(one)
+    return unpack(_col(c))
 
-def pack_text(c) -> Column:
-    """Text -> single-line Base64 of a gzip stream of its UTF-8 bytes; null and empty pass through."""
-    return _pack(_col(c))
 
+def encoded_length(c, charset: str) -> Column:
+    """Number of bytes of the text in ``charset``; null for null."""
+    codecs.lookup(charset)
 
-def unpack_text(c) -> Column:
-    """Inverse of :func:`pack_text`; blank text passes through, undecodable text gives null."""
-    return _unpack(_col(c))
+    @F.pandas_udf(T.LongType())
+    def length(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if pd.isna(t) else len(t.encode(charset))).astype("Int64")
+    return length(_col(c))
 
 
 def encrypt(c, key: str, deterministic: bool = False) -> Column:

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+def parse_whole(c: Column) -> Column:
+    """The JSON value that the whole text is, else null.
+
+    ``try_parse_json`` stops after the first value and ignores what follows. A text with anything more does not
+    also parse as the only element of an array and as the value of an object's field.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"x":'), c, F.lit("}")))
+    return F.when((F.size(elements) == 1) & field.isNotNull(), F.try_parse_json(c))
+
+
 def _variant_array(c: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
+    return F.try_variant_get(parse_whole(c), "$", "array<variant>")
 
 
 def normalized_object(m: Column) -> Column:
@@ -39,7 +50,7 @@ def explode_json_events(df: DataFrame, json_col: str, keep: list[str], k: str =
 
 def json_object_fields(df: DataFrame, json_col: str, keep: list[str], fields: list[str]) -> DataFrame:
     """Typed string fields of a JSON object column; rows whose text is not a JSON object are dropped."""
-    parsed = df.select(*keep, F.try_parse_json(F.col(json_col)).alias("_j"))
+    parsed = df.select(*keep, parse_whole(F.col(json_col)).alias("_j"))
     parsed = parsed.filter(F.col("_j").isNotNull() & F.schema_of_variant("_j").startswith("OBJECT"))
     return parsed.select(*keep, *[F.try_variant_get("_j", f"$.{f}", "string").alias(f) for f in fields])
 
@@ -56,6 +67,6 @@ def rows_to_json(df: DataFrame, cols: list[str], name: str = "json") -> DataFram
 def json_to_rows(df: DataFrame, json_col: str, schema: str, keep: list[str] | None = None) -> DataFrame:
     """Typed records parsed from JSON text; null, empty or malformed text gives no row."""
     keep = keep or []
-    valid = df.filter(F.try_parse_json(F.col(json_col)).isNotNull())
+    valid = df.filter(parse_whole(F.col(json_col)).isNotNull())
     parsed = valid.select(*keep, F.from_json(F.col(json_col), schema).alias("_r"))
     return parsed.select(*keep, "_r.*")

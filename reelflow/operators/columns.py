@@ -31,9 +31,9 @@ def hex_columns(df: DataFrame, cols: list[str], decode: bool = False) -> DataFra
     return _replace(df, cols, from_hex if decode else to_hex)
 
 
-def pack_payloads(df: DataFrame, cols: list[str], unpack: bool = False) -> DataFrame:
+def pack_payloads(df: DataFrame, cols: list[str], unpack: bool = False, charset: str = "UTF-8") -> DataFrame:
     """Text columns to single-line Base64 of gzip, or (``unpack``) back to text."""
-    return _replace(df, cols, unpack_text if unpack else pack_text)
+    return _replace(df, cols, lambda c: (unpack_text if unpack else pack_text)(c, charset))
 
 
 def protect_columns(df: DataFrame, cols: list[str], key: str, deterministic: bool = False,

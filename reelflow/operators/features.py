@@ -112,13 +112,6 @@ def correlation_matrix(df: DataFrame, cols: list[str], name: str = "feature") ->
     return one.select(F.inline(F.array(*rows)))
 
 
-def split_sample_fraction(max_bins: int, n_rows: int) -> float:
-    """Fraction of rows the split points are fitted on: enough for ``max(B², 10000)`` rows."""
-    if n_rows <= 0:
-        return 1.0
-    return min(1.0, max(max_bins * max_bins, 10_000) / n_rows)
-
-
 def value_histogram(df: DataFrame, cols: list[str], fraction: float = 1.0, seed: int = SPLIT_SAMPLE_SEED) -> DataFrame:
     """(column_name, value, cnt): counts of each distinct non-null, non-NaN value per column."""
     base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
@@ -207,12 +200,12 @@ def apply_splits(df: DataFrame, splits: DataFrame, unbinned: list[str]) -> DataF
     return out.select(*df.columns)
 
 
-def discretize(df: DataFrame, max_bins: int = 32, limit: int = DEFAULT_CATEGORY_LIMIT, fraction: float | None = None,
+def discretize(df: DataFrame, max_bins: int = 32, limit: int = DEFAULT_CATEGORY_LIMIT, fraction: float = 1.0,
                seed: int = SPLIT_SAMPLE_SEED) -> tuple[DataFrame, DataFrame]:
     """Caps text columns, casts the rest to double and bins them by equal-frequency split points.
 
     Fails when ``max_bins`` exceeds 100,000 or is below the largest text-column cardinality after
-    capping. ``fraction`` defaults to enough rows for ``max(B², 10000)`` sampled values. Returns the
+    capping. Split points are fitted on all rows unless a smaller ``fraction`` is asked for. Returns the
     discretised table (input column order) and the text columns' distinct values, as produced by
     :func:`profile_categories` on the capped table.
     """
@@ -226,7 +219,5 @@ def discretize(df: DataFrame, max_bins: int = 32, limit: int = DEFAULT_CATEGORY_
         raise ValueError(f"max_bins {max_bins} is below the largest text cardinality {largest}")
     table = cast_features(capped_df)
     numeric = [c for c in table.columns if c not in set(texts)]
-    if fraction is None:
-        fraction = split_sample_fraction(max_bins, table.count())
     splits, unbinned = fit_splits(table, numeric, max_bins, fraction, seed)
     return apply_splits(table, splits, unbinned), profile_categories(capped_df, texts)

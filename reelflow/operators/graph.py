@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.operators.skew import heavy_keys
-from reelflow.session import require_checkpoint_dir, work_path
+from reelflow.session import child_session, require_checkpoint_dir, work_path
 
 
 def heavy_sources(links: DataFrame, num_partitions: int) -> list:
@@ -58,7 +58,7 @@ def pagerank(edges: DataFrame, iterations: int = 100, src: str = "src", dst: str
     n = max(1, min(configured, -(-n_links // links_per_partition)))
     heavy = heavy_sources(stored, n) if n > 1 else []
 
-    loop = spark.newSession()
+    loop = child_session(spark)
     loop.conf.set("spark.sql.adaptive.enabled", "false")
     loop.conf.set("spark.sql.shuffle.partitions", str(n))
     cached = loop.read.parquet(links_path)

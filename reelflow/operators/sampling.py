@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    Repeated rows are separate draws. The same seed over the same stored input gives the same rows.
+    ``df`` reads Parquet files. A row's draw is a seeded hash of its file and place in it, so the same files
+    give the same rows on any number of cores, and repeated rows are separate draws.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return df.filter(draw < fraction)
 
 
 def unit_hash(key_cols: list[str], seed: int):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import classify
+from reelflow.operators.sampling import train_test_split
 from reelflow.plans.tables import table
 from reelflow.session import work_path
 from reelflow.sources.libsvm import read_libsvm, to_libsvm_lines
@@ -44,7 +46,9 @@ def svm_training_job(spark: SparkSession, data_dir: str, seed: int = 11, iterati
     """(auc, n_train, n_test): a linear SVM fitted on 60% of the LibSVM export, scored on the rest."""
     path = _write_lines(spark, data_dir, work_dir)
     data = read_libsvm(spark, path, len(FEATURES))
-    train, test = data.randomSplit([0.6, 0.4], seed)
+    # Equal lines stay together; the split does not depend on how the files are read.
+    keyed = data.withColumn("_values", vector_to_array("features"))
+    train, test = (part.drop("_values") for part in train_test_split(keyed, (0.6, 0.4), seed, ["label", "_values"]))
     train = train.persist()
     model = classify.train_svm(train, iterations)
     auc = classify.area_under_roc(classify.svm_margins(model, test))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.functions.codecs import pack_text
+from reelflow.functions.codecs import encoded_length, pack_text
 from reelflow.operators.logs import audit_logs
 from reelflow.plans.tables import table
 from reelflow.session import work_path
@@ -20,6 +20,13 @@ def pack_log_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("path", pack_text("content").alias("packed"))
 
 
+def pack_legacy_payloads(spark: SparkSession, data_dir: str, charset: str = "GB18030") -> DataFrame:
+    """(path, packed, n_bytes): contents packed in a character set that older readers expect."""
+    files = table(spark, data_dir, "job_log_files")
+    return files.select("path", pack_text("content", charset).alias("packed"),
+                        encoded_length("content", charset).alias("n_bytes"))
+
+
 def log_audit_job(spark: SparkSession, log_root: str, as_of: dt.date | str | None = None,
                   layout: str = "dash", shown_root: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Reports yesterday's job log files that mention errors or exceptions (bind exceptions aside).

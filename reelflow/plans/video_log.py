@@ -54,7 +54,8 @@ def video_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_video_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (log_day, video): events, distinct users and the video's normalised area code."""
-    log = dedupe_events(op_log(spark, data_dir)).filter(F.col("video_id").isNotNull())
+    events = op_log(spark, data_dir).select("event_uid", "log_day", "video_id", "user_id")
+    log = dedupe_events(events).filter(F.col("video_id").isNotNull())
     user = F.when((F.col("user_id").isNotNull()) & (F.col("user_id") != ""), F.col("user_id"))
     per_day = log.groupBy("log_day", "video_id").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct(user).alias("users"))

@@ -43,6 +43,15 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             pass
 
 
+def child_session(spark: SparkSession) -> SparkSession:
+    """A session for one job's own settings, which starts from the caller's current ones."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            child.conf.set(key, value)
+    return child
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's shared checkpoint folder, or None when unset."""
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()

@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from reelflow.session import ship_by_value
+from reelflow.session import child_session, ship_by_value
 
 UPDATE_SCHEMA = "seq bigint, ts timestamp, update_key string, rating int, n int"
 WEIGHT_OUTPUT = "item string, weight bigint"
 WEIGHT_STATE = "seqs array<bigint>, ratings array<bigint>"
 EXPIRY_OUTPUT = "item string, last_ts timestamp, alive boolean"
-EXPIRY_STATE = "last_ts timestamp"
+EXPIRY_STATE = "last_us bigint"
+EXPIRY_RESULT = "item string, last_us bigint, alive boolean"
 
 
 def item_updates(updates: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_session(spark: SparkSession, source: str, state_partitions: int | Non
         size = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
         cores = spark.sparkContext.defaultParallelism
         state_partitions = max(1, min(configured, max(cores, -(-size // SOURCE_BYTES_PER_PARTITION))))
-    child = spark.newSession()
+    child = child_session(spark)
     child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child
 
@@ -99,31 +100,28 @@ def _last_n_weights(keep: int):
 
 
 def _ttl_expiry():
+    """Times are microseconds since the epoch: timestamps would reach Python in the session's time zone."""
+    def result(item, last, alive):
+        return pd.DataFrame({"item": [item], "last_us": [last], "alive": [alive]})
+
     def update(key, batches, state):
         item = key[0]
         if state.hasTimedOut:
             (last,) = state.get
             state.remove()
-            yield pd.DataFrame({"item": [item], "last_ts": [last], "alive": [False]})
+            yield result(item, last, False)
             return
-        last = state.get[0] if state.exists else None
-        for pdf in batches:
-            newest = pd.Timestamp(pdf["ts"].max())
-            if newest.tzinfo is not None:
-                newest = newest.tz_convert("UTC").tz_localize(None)
-            last = newest if last is None or newest > pd.Timestamp(last) else pd.Timestamp(last)
-        last = pd.Timestamp(last)
-        last_ms = int((last - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1))
+        last = max([*(int(pdf["us"].max()) for pdf in batches), *(state.get if state.exists else ())])
         # Fires once the watermark (newest time - ttl - 1 ms) passes last - 1 ms: idle > ttl.
-        timeout_ms = last_ms + (0 if (last - pd.Timestamp(0)) % pd.Timedelta(milliseconds=1) else -1)
+        timeout_ms = last // 1000 + (0 if last % 1000 else -1)
         if timeout_ms < state.getCurrentWatermarkMs():
             if state.exists:
                 state.remove()
-            yield pd.DataFrame({"item": [item], "last_ts": [last], "alive": [False]})
+            yield result(item, last, False)
             return
-        state.update((last.to_pydatetime(),))
+        state.update((last,))
         state.setTimeoutTimestamp(timeout_ms)
-        yield pd.DataFrame({"item": [item], "last_ts": [last], "alive": [True]})
+        yield result(item, last, True)
     return update
 
 
@@ -158,9 +156,9 @@ def start_expiry(spark: SparkSession, source: str, sink: str, checkpoint: str, t
     spark = stream_session(spark, source, state_partitions)
     delay_ms = int(ttl / dt.timedelta(milliseconds=1)) + 1
     raw = read_update_stream(spark, source, max_files_per_trigger).withWatermark("ts", f"{delay_ms} milliseconds")
-    stateful = item_updates(raw).groupBy("item").applyInPandasWithState(
-        _ttl_expiry(), EXPIRY_OUTPUT, EXPIRY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    return _run(stateful, sink, checkpoint, available_now)
+    stateful = item_updates(raw).withColumn("us", F.unix_micros("ts")).groupBy("item").applyInPandasWithState(
+        _ttl_expiry(), EXPIRY_RESULT, EXPIRY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    return _run(stateful.select("item", F.timestamp_micros("last_us").alias("last_ts"), "alive"), sink, checkpoint, available_now)
 
 
 def current_view(spark: SparkSession, sink: str, schema: str) -> DataFrame:
