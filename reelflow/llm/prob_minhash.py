@@ -34,10 +34,10 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n_set
     first = np.full(n_sets * registers, np.inf)
     kept = np.zeros(n_sets * registers, np.uint64)
     time = np.zeros(len(element))
-    step = np.uint64(0)
+    arrival = 0
     while len(element):
-        step += np.uint64(0x9E3779B97F4A7C15)
-        draw = mix(element + step)
+        arrival += 1
+        draw = mix(element + np.uint64(arrival * 0x9E3779B97F4A7C15 % 2**64))
         time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weight
         slot = owner * registers + (mix(draw) % np.uint64(registers)).astype(np.int64)
         better = np.flatnonzero(time < first[slot])
