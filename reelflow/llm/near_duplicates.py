@@ -5,19 +5,23 @@ once, so thousands of copies cost no more than one. The classes' signatures are
 agree on a whole band share a bucket. In each bucket all are compared with one member, then with eight times as
 many in each round, until all pairs are compared or links join the bucket together. Members with most
 bucket mates lead first: the original of many edited copies is closer to each than they are to one
-another. So no group is split, and a bucket of alike texts costs few comparisons for each. A pair is a link if the exact
+another. So no group is split, and a bucket of alike texts costs few comparisons for each. Where too many of a
+pair's registers differ, which four bits of each register show, it goes no further. Others are a link if the exact
 Jaccard similarity of the two shingle sets is high enough. Groups are the connected components of the links.
 
-With 30 bands of 6 registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999.
+With 30 bands of 6 registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999. It is lost by
+its differing registers with a probability below 0.00001.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.common import lookup_side, read_table, stored
@@ -30,6 +34,10 @@ ship_by_value(__name__)
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_REGISTERS = 30, 6
+# Bits kept of each register, and the 64-bit numbers that hold one bit of all registers.
+PLANES, PLANE_LONGS = 4, -(-BANDS * BAND_REGISTERS // 64)
+# Standard deviations by which a pair's differing registers may exceed those expected at the threshold.
+TOLERANCE = 5
 # Shingles that one call of the signature step takes; a longer text goes alone.
 SHINGLES_AT_ONCE = 1_000_000
 # How many times more members of a bucket lead comparisons in each round.
@@ -58,10 +66,13 @@ def shingle_sets(column: pa.ListArray, size: int = SHINGLE_WORDS) -> Iterator[tu
 
 
 def sketches(docs: DataFrame, key: str, text_col: str) -> DataFrame:
-    """(id, set_a, set_b, bands) of each text with a word: a 128-bit digest of its shingle set, and band keys."""
-    schema = f"id {dict(docs.dtypes)[key]}, set_a long, set_b long, bands array<long>"
+    """(id, set_a, set_b, bands, planes) of each text with a word.
 
-    def sketch(sets: list) -> np.ndarray:
+    These are a 128-bit digest of its shingle set, its band keys, and the lowest bits of its registers.
+    """
+    schema = f"id {dict(docs.dtypes)[key]}, set_a long, set_b long, bands array<long>, planes array<long>"
+
+    def sketch(sets: list) -> tuple[np.ndarray, np.ndarray]:
         owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
         weight = 1 + np.log(np.concatenate([c for _, c in sets]))
         found = signatures(owner, np.concatenate([s for s, _ in sets]), weight, len(sets), BANDS * BAND_REGISTERS)
@@ -69,15 +80,22 @@ def sketches(docs: DataFrame, key: str, text_col: str) -> DataFrame:
         bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS)).copy()
         for k in range(BAND_REGISTERS):
             bands = mix(bands + registers[:, :, k])
-        return bands.view(np.int64)
+        bits = np.zeros((len(sets), PLANES, 64 * PLANE_LONGS), np.uint8)
+        for k in range(PLANES):
+            bits[:, k, :found.shape[1]] = (found >> np.uint64(k)) & np.uint64(1)
+        return bands.view(np.int64), np.packbits(bits, axis=2).view(np.int64)
+
+    def lists(rows: np.ndarray) -> pa.ListArray:
+        ends = np.linspace(0, rows.size, len(rows) + 1).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(rows, sets):
-            bands = sketch(sets)
+            bands, planes = sketch(sets)
             digest = lambda salt: np.array([mix(s ^ np.uint64(salt)).sum() for s, _ in sets], np.uint64).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, np.int32), pa.array(bands.ravel()))
-            return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(digest(1)), pa.array(digest(2)), lists],
-                                              names=["id", "set_a", "set_b", "bands"])
+            return pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(rows)), pa.array(digest(1)), pa.array(digest(2)), lists(bands), lists(planes)],
+                names=["id", "set_a", "set_b", "bands", "planes"])
 
         for batch in batches:
             ids, rows, sets, size = batch.column("id"), [], [], 0
@@ -110,23 +128,60 @@ def stored_sets(docs: DataFrame, ids: DataFrame, key: str, text_col: str) -> Dat
     return stored(sets, "shingle_sets")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Stored pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
+def may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether the registers of two texts, given as planes, differ no more often than those of similar texts do."""
+    differ = F.lit(0)
+    for k in range(PLANE_LONGS):
+        bits = [F.get(a, F.lit(at)).bitwiseXOR(F.get(b, F.lit(at))) for at in range(k, PLANES * PLANE_LONGS, PLANE_LONGS)]
+        differ += F.bit_count(reduce(Column.bitwiseOR, bits))
+    registers, chance = BANDS * BAND_REGISTERS, (1 - threshold) * (1 - 0.5**PLANES)
+    return differ <= registers * chance + TOLERANCE * math.sqrt(registers * chance * (1 - chance))
+
+
+def jaccard(a: str, b: str) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
+
+
+def similar_to_first(rows: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) of bucket members to their bucket's one leader.
+
+    There is at most a pair for each member, and most pairs meet in many buckets, so pairs are made distinct before
+    their sets are joined to them.
+    """
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    pairs = rows.join(lookup_side(leaders, 192), "band").filter("component != other").filter(
+        may_be_similar("planes", "leader_planes", threshold)).select(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     joined = pairs.join(side("b"), "b").join(side("a"), "a")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    jaccard = common / (F.size("a_set") + F.size("b_set") - common)
-    return stored(joined.filter(jaccard >= threshold).select("a", "b"), "similar_pairs")
+    return joined.filter(jaccard("a_set", "b_set") >= threshold).select("a", "b")
+
+
+def similar_to_any(rows: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) of bucket members to their bucket's several leaders.
+
+    The few members left bring their sets into the bucket, so a pair is judged where it meets and only links leave.
+    Of all buckets it meets in, that of its first common band judges it.
+    """
+    own = rows.join(sets, "id")
+    others = leaders.join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leader_shingles"),
+                                      F.col("bands").alias("leader_bands")), "leader")
+    met = own.join(others, (own["band"] == others["band"]) & (F.col("component") != F.col("other"))
+                   & may_be_similar("planes", "leader_planes", threshold)
+                   & (F.get(F.array_intersect("bands", "leader_bands"), F.lit(0)) == own["band"])
+                   & (jaccard("shingles", "leader_shingles") >= threshold))
+    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
 def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str, threshold: float) -> DataFrame:
-    """Links (a, b) between classes, each named by its smallest document; ``classes`` has (id, bands)."""
+    """Links (a, b) between classes, each named by its smallest document; ``classes`` has (id, bands, planes)."""
     rows = classes.select("id", F.explode("bands").alias("band"))
     buckets = stored(rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
     shared = stored(rows.join(lookup_side(buckets), "band"), "bucket_rows")
     mates = stored(shared.groupBy("id").agg(F.sum("n").alias("mates")), "compared_ids")
     sets = stored_sets(docs, mates.select("id"), key, text_col)
-    shared = stored(shared.join(lookup_side(mates), "id"), "bucket_rows")
+    mates = stored(classes.select("id", "planes").join(lookup_side(mates), "id"), "compared_ids")
+    shared = stored(shared.join(lookup_side(mates, 160), "id"), "bucket_rows")
 
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("mates"), "id"))
     links = docs.sparkSession.createDataFrame([], sets.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
@@ -140,10 +195,11 @@ def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str
         if rows.isEmpty():
             return links
         leaders = rows.withColumn("place", place).filter(F.col("place") <= limit).filter(F.col("place") > compared)
-        leaders = stored(leaders.select("band", F.col("id").alias("leader"), F.col("component").alias("other")), "leaders")
-        pairs = rows.join(lookup_side(leaders), "band").filter("component != other").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        links = stored(links.union(similar(pairs, sets, threshold)), "class_links")
+        leaders = stored(leaders.select("band", F.col("id").alias("leader"), F.col("component").alias("other"),
+                                        F.col("planes").alias("leader_planes")), "leaders")
+        found = (similar_to_any(rows, leaders, sets.join(classes.select("id", "bands"), "id"), threshold) if compared
+                 else similar_to_first(rows, leaders, sets, threshold))
+        links = stored(links.union(found), "class_links")
         compared, limit = limit, limit * LEADERS
 
 
@@ -156,8 +212,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text_col: str = "text"
     docs = docs.select(key, text_col)
     found = stored(sketches(docs, key, text_col), "sketches")
     digest = ["set_a", "set_b"]
-    classes = stored(found.groupBy(*digest).agg(F.min(F.struct("id", "bands")).alias("c"), F.count(F.lit(1)).alias("n"))
-                     .select(*digest, "c.id", "c.bands", "n"), "text_classes")
+    classes = stored(found.groupBy(*digest).agg(F.min(F.struct("id", "bands", "planes")).alias("c"), F.count(F.lit(1)).alias("n"))
+                     .select(*digest, "c.id", "c.bands", "c.planes", "n"), "text_classes")
     groups = components(similar_classes(classes, docs, key, text_col, threshold))
     # Only classes of several documents, or with a link, have anything to say.
     named = classes.join(lookup_side(groups), F.col("id") == F.col("node"), "left").filter(
