@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.llm.common import lookup_side, read_table, stored
+from reelflow.llm.common import lookup_side, read_table, stored, task_count
 from reelflow.llm.components import components
 from reelflow.llm.prob_minhash import mix, signatures
 from reelflow.session import ship_by_value
@@ -40,6 +40,8 @@ PLANES, PLANE_LONGS = 4, -(-BANDS * BAND_REGISTERS // 64)
 TOLERANCE = 5
 # Shingles that one call of the signature step takes; a longer text goes alone.
 SHINGLES_AT_ONCE = 1_000_000
+# Members, and shingles of theirs, in one of the two blocks that a task compares at a time.
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 500_000
 # How many times more members of a bucket lead comparisons in each round.
 LEADERS = 8
 # ASCII characters that are in no word.
@@ -128,14 +130,19 @@ def stored_sets(docs: DataFrame, ids: DataFrame, key: str, text_col: str) -> Dat
     return stored(sets, "shingle_sets")
 
 
+def most_differing(threshold: float) -> float:
+    """How many registers of two similar texts may differ in the bits kept."""
+    registers, chance = BANDS * BAND_REGISTERS, (1 - threshold) * (1 - 0.5**PLANES)
+    return registers * chance + TOLERANCE * math.sqrt(registers * chance * (1 - chance))
+
+
 def may_be_similar(a: str, b: str, threshold: float) -> Column:
     """Whether the registers of two texts, given as planes, differ no more often than those of similar texts do."""
     differ = F.lit(0)
     for k in range(PLANE_LONGS):
         bits = [F.get(a, F.lit(at)).bitwiseXOR(F.get(b, F.lit(at))) for at in range(k, PLANES * PLANE_LONGS, PLANE_LONGS)]
         differ += F.bit_count(reduce(Column.bitwiseOR, bits))
-    registers, chance = BANDS * BAND_REGISTERS, (1 - threshold) * (1 - 0.5**PLANES)
-    return differ <= registers * chance + TOLERANCE * math.sqrt(registers * chance * (1 - chance))
+    return differ <= most_differing(threshold)
 
 
 def jaccard(a: str, b: str) -> Column:
@@ -157,20 +164,57 @@ def similar_to_first(rows: DataFrame, leaders: DataFrame, sets: DataFrame, thres
     return joined.filter(jaccard("a_set", "b_set") >= threshold).select("a", "b")
 
 
-def similar_to_any(rows: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) of bucket members to their bucket's several leaders.
+def similar_members(cells: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) between two blocks of one bucket's members, for pairs of which at least one member leads.
 
-    The few members left bring their sets into the bucket, so a pair is judged where it meets and only links leave.
-    Of all buckets it meets in, that of its first common band judges it.
+    Of all buckets a pair meets in, that of its first common band judges it.
+    """
+    band, i, j = (cells[name][0].as_py() for name in ("band", "i", "j"))
+    column = {name: cells[name].combine_chunks() for name in cells.column_names}
+    bands, planes = (column[name].flatten().to_numpy().reshape(len(cells), -1) for name in ("bands", "planes"))
+    planes = planes.view(np.uint64).reshape(len(cells), PLANES, PLANE_LONGS)  # NumPy counts bits of absolute values
+    block, leads, component = (column[name].to_numpy(zero_copy_only=False) for name in ("block", "leads", "component"))
+
+    first, second = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    differ = np.bitwise_or.reduce(planes[first][:, None] ^ planes[second][None], axis=2)
+    near = np.bitwise_count(differ).sum(axis=2) <= most_differing(threshold)
+    near &= leads[first][:, None] | leads[second][None]
+    a, b = np.nonzero(np.triu(near, 1) if i == j else near)
+    a, b = first[a], second[b]
+    judged = (component[a] != component[b]) & (bands[a, (bands[a] == bands[b]).argmax(axis=1)] == band)
+    a, b = a[judged], b[judged]
+
+    shingle = np.unique(column["shingles"].flatten().to_numpy(), return_inverse=True)[1]
+    size = column["shingles"].value_lengths().to_numpy()
+    ends = np.cumsum(size)
+    linked = np.zeros(len(a), bool)
+    for row in np.unique(a):
+        held = np.zeros(len(shingle), bool)
+        held[shingle[ends[row] - size[row]:ends[row]]] = True
+        common = np.add.reduceat(held[shingle], ends - size, dtype=np.int64)
+        own = slice(*np.searchsorted(a, [row, row + 1]))
+        shared = common[b[own]]
+        linked[own] = shared / (size[row] + size[b[own]] - shared) >= threshold
+    return pa.table({"a": column["id"].take(pa.array(a[linked])), "b": column["id"].take(pa.array(b[linked]))})
+
+
+def similar_to_any(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) of bucket members to those of their bucket that lead (``leads``).
+
+    A bucket is cut into blocks of bounded size, and a task compares two of them, so that only links leave it.
     """
-    own = rows.join(sets, "id")
-    others = leaders.join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leader_shingles"),
-                                      F.col("bands").alias("leader_bands")), "leader")
-    met = own.join(others, (own["band"] == others["band"]) & (F.col("component") != F.col("other"))
-                   & may_be_similar("planes", "leader_planes", threshold)
-                   & (F.get(F.array_intersect("bands", "leader_bands"), F.lit(0)) == own["band"])
-                   & (jaccard("shingles", "leader_shingles") >= threshold))
-    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    sizes = rows.select("band", "id").join(sets.select("id", F.size("shingles").alias("size")), "id")
+    blocks = sizes.groupBy("band").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    cut = rows.join(lookup_side(stored(blocks, "bucket_blocks")), "band").withColumn(
+        "block", F.pmod(F.xxhash64("id", "band"), "blocks").cast("int"))
+    cells = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id",
+        "component", "leads", "planes").join(sets, "id")
+    schema = ", ".join(f"{name} {dict(rows.dtypes)['id']}" for name in ("a", "b"))
+    spread = cells.repartition(task_count(rows.sparkSession), "band", "i", "j").groupBy("band", "i", "j")
+    met = spread.applyInArrow(lambda table: similar_members(table, threshold), schema)
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str, threshold: float) -> DataFrame:
@@ -194,11 +238,13 @@ def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str
         rows = stored(rows.join(lookup_side(stored(mixed.select("band"), "mixed_buckets")), "band"), "mixed_rows")
         if rows.isEmpty():
             return links
-        leaders = rows.withColumn("place", place).filter(F.col("place") <= limit).filter(F.col("place") > compared)
-        leaders = stored(leaders.select("band", F.col("id").alias("leader"), F.col("component").alias("other"),
-                                        F.col("planes").alias("leader_planes")), "leaders")
-        found = (similar_to_any(rows, leaders, sets.join(classes.select("id", "bands"), "id"), threshold) if compared
-                 else similar_to_first(rows, leaders, sets, threshold))
+        rows = rows.withColumn("leads", place.between(compared + 1, limit))
+        if compared:
+            found = similar_to_any(rows, sets.join(classes.select("id", "bands"), "id"), threshold)
+        else:
+            leaders = rows.filter("leads").select("band", F.col("id").alias("leader"), F.col("component").alias("other"),
+                                                  F.col("planes").alias("leader_planes"))
+            found = similar_to_first(rows, stored(leaders, "leaders"), sets, threshold)
         links = stored(links.union(found), "class_links")
         compared, limit = limit, limit * LEADERS
 

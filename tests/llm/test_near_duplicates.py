@@ -91,6 +91,20 @@ def test_groups_equal_brute_force(spark, tiny):
     assert all(r.kept == (r.doc_id == r.group_id) for r in found) and len(found) == len(rows)
 
 
+def test_buckets_of_alike_texts_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 16)
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10_000)}" for _ in range(200)]
+    rows = []
+    for key in range(150):  # most pairs of these made-up texts are 65% to 85% alike
+        copy = list(base)
+        for place in rng.sample(range(200), rng.choice([3, 4, 5])):
+            copy[place] = f"edit{rng.randrange(10_000)}"
+        rows.append((key, " ".join(copy)))
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == brute_force(rows)
+
+
 def test_repeated_keys_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert nd.near_duplicates(docs).count() == docs.count()
