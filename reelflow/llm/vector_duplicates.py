@@ -6,7 +6,9 @@ there shared pivots are counted and the cosine of what remains is checked in dou
 checked only in the first list both are in. Long lists are compared block by block, and a task reports sums
 and one link per vector, never pairs. Equal vectors are one entry with a count.
 
-The number of pivots grows with the square root of the number of vectors, so lists do too.
+The number of pivots grows with the square root of the number of vectors, so lists do too. No two pivots lie
+within twice the link angle of each other. A dense group thus has few of them, which all its members share; with many,
+each member would have other nearest ones, and most of the group's links would be lost.
 """
 
 from __future__ import annotations
@@ -45,6 +47,22 @@ def as_matrix(column: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def far_apart(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """Those of ``pivots`` that are farther than twice the link angle from all earlier ones chosen."""
+    closest = 2 * threshold**2 - 1
+    chosen = pivots[:0]
+    for start in range(0, len(pivots), BLOCK_ROWS):
+        block = pivots[start:start + BLOCK_ROWS]
+        block = block[~(block @ chosen.T > closest).any(axis=1)]
+        close = block @ block.T > closest
+        free = np.ones(len(block), bool)
+        for row in range(len(block)):
+            if free[row]:
+                free[row + 1:] &= ~close[row, row + 1:]
+        chosen = np.concatenate([chosen, block[free]])
+    return chosen
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
     """Stored ``vectors`` (id, copies, vector) with ``near``, the numbers of their nearest pivots."""
     nearest = min(NEAREST, len(pivots))
@@ -108,7 +126,7 @@ def vector_links(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("vector").collect()
     if not sample:
         return spark.createDataFrame([], "id long, n_links long, low long")
-    pivots = as_matrix(pa.array([r.vector for r in sample], pa.list_(pa.float64())), width)
+    pivots = far_apart(as_matrix(pa.array([r.vector for r in sample], pa.list_(pa.float64())), width), threshold)
     described = describe(vectors, pivots, width)
     counts = {r.pivot: r["count"] for r in described.select(F.explode("near").alias("pivot")).groupBy("pivot").count()
               .collect()}

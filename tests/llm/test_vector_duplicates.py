@@ -36,6 +36,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, block_rows):
     assert found(spark, rows) == brute_force([r[:2] for r in rows])
 
 
+@pytest.mark.parametrize("alike", [0.95, 0.93])
+def test_links_of_a_large_noisy_group_are_found(spark, alike):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    group = alike**0.5 * unit(rng.normal(size=64)) + (1 - alike)**0.5 * unit(rng.normal(size=(4_000, 64)))
+    vectors = np.concatenate([group, unit(rng.normal(size=(8_000, 64)))]).astype(np.float32)
+    close = unit(vectors[:4_000].astype(np.float64))
+    expected = (close @ close.T >= 0.95).sum(axis=1) - 1
+    links = found(spark, [(i, v, 0) for i, v in enumerate(vectors.tolist())])
+    counts = np.array([links[i][0] for i in range(4_000)])
+    assert (counts <= expected).all() and counts.sum() >= 0.98 * expected.sum(), counts.sum() / expected.sum()
+
+
 def test_corpus_recall(spark, data_root):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet").collect()]
     expected = brute_force(rows)
