@@ -1,15 +1,16 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-Texts are sets of five-word shingles, weighted by a dampened count. Documents with equal sets are one class at
-once, so thousands of copies cost no more than one. The classes' signatures are cut into bands; classes that
-agree on a whole band share a bucket. In each bucket all are compared with one member, then with eight times as
+Texts are sets of five-word shingles. Documents with equal sets are one class at once, so thousands of copies cost
+no more than one. Each class has two signatures, one with equal weights and one with shingles weighted by a dampened
+count. Both are cut into bands; classes that agree on a whole band share a bucket. In each bucket all are compared with one member, then with eight times as
 many in each round, until all pairs are compared or links join the bucket together. Members with most
 bucket mates lead first: the original of many edited copies is closer to each than they are to one
 another. So no group is split, and a bucket of alike texts costs few comparisons for each. Where too many of a
-pair's registers differ, which four bits of each register show, it goes no further. Others are a link if the exact
+pair's registers with equal weights differ, which four bits of each register show, it goes no further. Others are a link if the exact
 Jaccard similarity of the two shingle sets is high enough. Groups are the connected components of the links.
 
-With 30 bands of 6 registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999. It is lost by
+Registers with equal weights agree as often as the exact similarity says, also where one text repeats what the
+other lacks. With 30 bands of 6 such registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999. It is lost by
 its differing registers with a probability below 0.00001.
 """
 
@@ -70,18 +71,30 @@ def shingle_sets(column: pa.ListArray, size: int = SHINGLE_WORDS) -> Iterator[tu
 def sketches(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     """(id, set_a, set_b, bands, planes) of each text with a word.
 
-    These are a 128-bit digest of its shingle set, its band keys, and the lowest bits of its registers.
+    These are a 128-bit digest of its shingle set, the band keys of its registers with equal weights and then of those
+    weighted by count, and the lowest bits of the former registers.
     """
     schema = f"id {dict(docs.dtypes)[key]}, set_a long, set_b long, bands array<long>, planes array<long>"
 
-    def sketch(sets: list) -> tuple[np.ndarray, np.ndarray]:
+    def registers(sets: list, weigh) -> np.ndarray:
         owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
-        weight = 1 + np.log(np.concatenate([c for _, c in sets]))
-        found = signatures(owner, np.concatenate([s for s, _ in sets]), weight, len(sets), BANDS * BAND_REGISTERS)
-        registers = found.reshape(len(sets), BANDS, BAND_REGISTERS)
-        bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS)).copy()
+        weight = weigh(np.concatenate([c for _, c in sets]))
+        return signatures(owner, np.concatenate([s for s, _ in sets]), weight, len(sets), BANDS * BAND_REGISTERS)
+
+    def band_keys(found: np.ndarray) -> np.ndarray:
+        cut = found.reshape(len(found), BANDS, BAND_REGISTERS)
+        bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(found), BANDS)).copy()
         for k in range(BAND_REGISTERS):
-            bands = mix(bands + registers[:, :, k])
+            bands = mix(bands + cut[:, :, k])
+        return bands
+
+    def sketch(sets: list) -> tuple[np.ndarray, np.ndarray]:
+        found = registers(sets, lambda count: np.ones(len(count)))
+        weighted = found.copy()
+        repeats = [row for row, (_, count) in enumerate(sets) if count.max() > 1]  # for others, both are the same
+        if repeats:
+            weighted[repeats] = registers([sets[row] for row in repeats], lambda count: 1 + np.log(count))
+        bands = np.concatenate([band_keys(found), band_keys(weighted)], axis=1)
         bits = np.zeros((len(sets), PLANES, 64 * PLANE_LONGS), np.uint8)
         for k in range(PLANES):
             bits[:, k, :found.shape[1]] = (found >> np.uint64(k)) & np.uint64(1)
@@ -164,6 +177,15 @@ def similar_to_first(rows: DataFrame, leaders: DataFrame, sets: DataFrame, thres
     return joined.filter(jaccard("a_set", "b_set") >= threshold).select("a", "b")
 
 
+def first_common_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest band key that the texts of each row share, whichever of their two signatures it comes from."""
+    first = np.full(len(a), np.iinfo(np.int64).max)
+    for x in np.split(a, 2, axis=1):
+        for y in np.split(b, 2, axis=1):
+            first = np.minimum(first, np.where(x == y, x, np.iinfo(np.int64).max).min(axis=1))
+    return first
+
+
 def similar_members(cells: pa.Table, threshold: float) -> pa.Table:
     """Links (a, b) between two blocks of one bucket's members, for pairs of which at least one member leads.
 
@@ -181,7 +203,7 @@ def similar_members(cells: pa.Table, threshold: float) -> pa.Table:
     near &= leads[first][:, None] | leads[second][None]
     a, b = np.nonzero(np.triu(near, 1) if i == j else near)
     a, b = first[a], second[b]
-    judged = (component[a] != component[b]) & (bands[a, (bands[a] == bands[b]).argmax(axis=1)] == band)
+    judged = (component[a] != component[b]) & (first_common_band(bands[a], bands[b]) == band)
     a, b = a[judged], b[judged]
 
     shingle = np.unique(column["shingles"].flatten().to_numpy(), return_inverse=True)[1]
@@ -219,7 +241,7 @@ def similar_to_any(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
 def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str, threshold: float) -> DataFrame:
     """Links (a, b) between classes, each named by its smallest document; ``classes`` has (id, bands, planes)."""
-    rows = classes.select("id", F.explode("bands").alias("band"))
+    rows = classes.select("id", F.explode(F.array_distinct("bands")).alias("band"))
     buckets = stored(rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
     shared = stored(rows.join(lookup_side(buckets), "band"), "bucket_rows")
     mates = stored(shared.groupBy("id").agg(F.sum("n").alias("mates")), "compared_ids")

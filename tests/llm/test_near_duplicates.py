@@ -105,6 +105,18 @@ def test_buckets_of_alike_texts_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in found} == brute_force(rows)
 
 
+def test_a_passage_repeated_in_one_of_two_near_copies(spark):
+    rng = random.Random(9)
+    rows = []
+    for key in range(0, 60, 2):  # made-up texts, each with a copy that ends in a menu repeated 40 times
+        text, menu = ([f"w{rng.randrange(10_000)}" for _ in range(n)] for n in (104, 18))
+        rows += [(key, " ".join(text)), (key + 1, " ".join(text + 40 * menu))]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = brute_force(rows)
+    assert all(expected[key + 1] == key for key in range(0, 60, 2))
+    assert {r.doc_id: r.group_id for r in found} == expected
+
+
 def test_repeated_keys_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert nd.near_duplicates(docs).count() == docs.count()
