@@ -4,21 +4,22 @@ Each micro-batch of rating updates (see :mod:`reelflow.streaming.item_state` for
 updates four state tables:
 
 * ``items``  - per item, its ``keep`` newest ratings (by seq); the item weight is their sum;
-* ``pairs``  - per item, up to ``keep`` neighbours with an accumulated pair weight and pair count;
+* ``pairs``  - per item, all its neighbours with an accumulated pair weight and pair count;
 * ``lists``  - per item, up to ``k`` similar items with their similarity;
 * ``seen``   - the seqs of counted deliveries, so a repeated delivery is never counted twice.
 
 Within a batch, in order: repeated deliveries are dropped; item updates refresh the item weights;
 a pair update ``i_j`` adds its rating to both pair weights (i, j) and (j, i) and its ``n`` to both
-pair counts, provided both item weights are positive; each item keeps its ``keep`` heaviest
-neighbours (ties to the smaller neighbour). Every touched pair is scored with
-:func:`stream_similarity`; a pair already listed takes its new similarity, and an unlisted pair is
+pair counts, provided both item weights are positive. Totals of all pairs are kept, so that a neighbour which is
+light in every batch can still become heavy; :func:`pair_weights` takes the heaviest when the state is read. Every
+touched pair is scored in both directions with :func:`stream_similarity`; a pair already listed takes its new similarity, and an unlisted pair is
 added when :func:`hoeffding_prune` admits it. Each list keeps its ``k`` most similar items.
 
 State is versioned by micro-batch: batch ``b`` reads the newest published version below ``b`` and
 writes ``<root>/v=<b>/``, publishing it with a marker only after all four tables are written. A
 replayed batch therefore rewrites the same version from the same input. Tables are rewritten per
-batch, but every table is bounded per item (``keep`` ratings, ``keep`` pairs, ``k`` list entries).
+batch. Per item, ``items`` is bounded by ``keep`` ratings and ``lists`` by ``k`` entries; ``pairs`` has as many rows
+as there are different pairs.
 """
 
 from __future__ import annotations
@@ -120,9 +121,8 @@ def apply_batch(state: dict[str, DataFrame], batch: DataFrame, keep: int = 30, k
         pair_rows.select(F.col("j").alias("item"), F.col("i").alias("neighbor"), "rating", "n", "ts"))
     delta_pairs = both.groupBy("item", "neighbor").agg(
         F.sum("rating").alias("weight"), F.sum("n").alias("n"), F.max("ts").alias("ts"))
-    merged = state["pairs"].unionByName(delta_pairs).groupBy("item", "neighbor").agg(
-        F.sum("weight").alias("weight"), F.sum("n").alias("n"), F.max("ts").alias("ts"))
-    pairs = materialize("pairs", _top(merged, "item", [F.col("weight").desc(), F.col("neighbor").asc()], keep))
+    pairs = materialize("pairs", state["pairs"].unionByName(delta_pairs).groupBy("item", "neighbor").agg(
+        F.sum("weight").alias("weight"), F.sum("n").alias("n"), F.max("ts").alias("ts")))
 
     # Score the touched pairs, rescore listed ones, admit the rest through the Hoeffding test.
     touched = pairs.join(delta_pairs.select("item", "neighbor"), ["item", "neighbor"], "left_semi")
@@ -233,9 +233,13 @@ def start_pair_similarity(spark: SparkSession, source: str, state_root: str, che
             .trigger(availableNow=True).start())
 
 
-def pair_weights(spark: SparkSession, state_root: str) -> DataFrame:
-    """(item, neighbor, weight, n) of the latest published state."""
-    return VersionedState(spark, state_root).latest()["pairs"].select("item", "neighbor", "weight", "n")
+def pair_weights(spark: SparkSession, state_root: str, keep: int = 30) -> DataFrame:
+    """(item, neighbor, weight, n) of each item's ``keep`` heaviest neighbours in the latest published state.
+
+    Of equally heavy neighbours the smaller ones come first.
+    """
+    pairs = VersionedState(spark, state_root).latest()["pairs"].select("item", "neighbor", "weight", "n")
+    return _top(pairs, "item", [F.col("weight").desc(), F.col("neighbor").asc()], keep)
 
 
 def similar_items(spark: SparkSession, state_root: str) -> DataFrame:

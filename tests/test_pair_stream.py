@@ -58,18 +58,9 @@ def walk(batches, keep=30, k=20, delta=0.95):
         for key, (w, n) in delta_pairs.items():
             w0, n0 = pairs.get(key, (0, 0))
             pairs[key] = (w0 + w, n0 + n)
-        by_item = {}
-        for (a, b), v in pairs.items():
-            by_item.setdefault(a, []).append((b, v))
-        pairs = {}
-        for a, lst in by_item.items():
-            for b, v in sorted(lst, key=lambda x: (-x[1][0], x[0]))[:keep]:
-                pairs[(a, b)] = v
         floors = {it: min(v.values()) for it, v in lists.items() if len(v) >= k}
         updates = {}
         for key in delta_pairs:
-            if key not in pairs:
-                continue
             a, b = key
             w, n = pairs[key]
             sim = int(w / math.sqrt(weight[a] * weight[b]) * 1000) / 1000.0
@@ -83,7 +74,11 @@ def walk(batches, keep=30, k=20, delta=0.95):
         for (a, b), sim in updates.items():
             lists.setdefault(a, {})[b] = sim
         lists = {a: dict(sorted(v.items(), key=lambda x: (-x[1], x[0]))[:k]) for a, v in lists.items()}
-    return pairs, lists
+    by_item = {}
+    for (a, b), v in pairs.items():
+        by_item.setdefault(a, []).append((b, v))
+    heaviest = {(a, b): v for a, lst in by_item.items() for b, v in sorted(lst, key=lambda x: (-x[1][0], x[0]))[:keep]}
+    return heaviest, lists
 
 
 def test_micro_batches_match_plain_walk(spark, scratch):
@@ -104,7 +99,7 @@ def test_micro_batches_match_plain_walk(spark, scratch):
                                          keep=5, k=3, max_files_per_trigger=1)
     q.awaitTermination()
     want_pairs, want_lists = walk(batches, keep=5, k=3)
-    got_pairs = {(r.item, r.neighbor): (r.weight, r.n) for r in pair_state.pair_weights(spark, f"{scratch}/state").collect()}
+    got_pairs = {(r.item, r.neighbor): (r.weight, r.n) for r in pair_state.pair_weights(spark, f"{scratch}/state", 5).collect()}
     assert got_pairs == want_pairs
     got_lists = {}
     for r in pair_state.similar_items(spark, f"{scratch}/state").collect():
@@ -112,6 +107,17 @@ def test_micro_batches_match_plain_walk(spark, scratch):
     assert got_lists == want_lists
 
 
+def test_a_neighbour_light_in_every_batch_adds_up(spark, scratch):
+    row = lambda seq, key, rating: (seq, T0 + dt.timedelta(seconds=seq), key, rating, 1)
+    batches = [[row(k, item, 5) for k, item in enumerate("abcd")] + [row(10, "a_b", 10), row(11, "a_c", 9), row(12, "a_d", 4)],
+               [row(20, "a_d", 4)], [row(30, "a_d", 4)]]
+    write_files(f"{scratch}/src", batches)
+    pair_state.start_pair_similarity(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt", keep=2,
+                                     max_files_per_trigger=1).awaitTermination()
+    found = pair_state.pair_weights(spark, f"{scratch}/state", keep=2).filter("item = 'a'").collect()
+    assert {r.neighbor: r.weight for r in found} == {"d": 12, "b": 10}
+
+
 def test_old_versions_are_dropped_and_horizon_bounds_seen(spark, scratch):
     rows = [(s, T0 + dt.timedelta(hours=s), str(s % 4), 3, 1) for s in range(1, 41)]
     write_files(f"{scratch}/src", [rows[:10], rows[10:20], rows[20:30], rows[30:]])
