@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality rules, near-duplicate removal, source mixing, encoding.
 
 Each stage works on all documents the one before it kept. :func:`run` writes every stage's result as Parquet to
-the session's working folder and reads it back for the next.
+the session's working folder and reads it back for the next. Documents are judged by a key of their row, as ids may
+repeat or be missing.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.llm.byte_bpe import RANKS_FILE, load_ranks, round_trip
 from reelflow.llm.common import lookup_side, read_table, stored
@@ -17,20 +19,36 @@ from reelflow.llm.near_duplicates import near_duplicates
 from reelflow.llm.quality_rules import judge
 
 
-def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` except those whose verdict is not to keep them. Only the rejected ids are joined."""
-    rejected = stored(verdicts.filter("NOT kept").select("doc_id").distinct(), "rejected_ids")
-    return docs.join(lookup_side(rejected, 16), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key of each row's own."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed_documents")
+
+
+def without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``rows`` except those whose verdict is not to keep them, without their keys. Only the rejected keys are joined."""
+    rejected = stored(verdicts.filter("NOT kept").select(ROW), "rejected_rows")
+    return rows.join(lookup_side(rejected, 16), ROW, "left_anti").select([c for c in rows.columns if c != ROW])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, given their host's record."""
-    return without_rejected(docs, judge(docs))
+    rows = with_row_keys(docs)
+    return without_rejected(rows, judge(rows, ROW))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_rejected(docs, near_duplicates(docs))
+    """One document of each group of near duplicates, the one with the smallest id."""
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows, ROW).select(ROW, "group_id")
+    members = stored(groups.join(rows.select(ROW, "doc_id"), ROW), "grouped_rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    chosen = stored(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"), first.alias("first")).filter("n > 1"),
+                    "chosen_rows")
+    return without_rejected(rows, members.join(lookup_side(chosen), "group_id").select(
+        ROW, (F.col(ROW) == F.col("first")).alias("kept")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
