@@ -21,9 +21,13 @@ PREFIX = ["n_turns", "hash_a", "hash_b"]
 
 
 def clean_turns(turns: DataFrame) -> DataFrame:
-    """(conv_id, turn, role, key, text): a null text is empty, a null role is ``unknown``; ``key`` hashes both."""
+    """(conv_id, turn, role, key, text): a null text is empty, a null role is ``unknown``; ``key`` hashes both.
+
+    Turns without a conversation id are left out, as nothing tells which of them belong together.
+    """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    return turns.select("conv_id", "turn", role.alias("role"), F.xxhash64(role, text).alias("key"), text.alias("text"))
+    named = turns.filter("conv_id IS NOT NULL")
+    return named.select("conv_id", "turn", role.alias("role"), F.xxhash64(role, text).alias("key"), text.alias("text"))
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ def test_snapshots_and_equal_conversations_collapse(spark):
     assert chat.format_chats(frame(spark, [])).count() == 0
 
 
+def test_turns_without_a_conversation_id_are_left_out(spark):
+    unnamed = [("user", "hello"), ("assistant", "good day")]  # goes on from conversation 5
+    found = chat.format_chats(frame(spark, rows({**CONVERSATIONS, None: unnamed}))).collect()
+    assert {r.conv_id: (r.n_turns, r.n_equal) for r in found} == brute_force(CONVERSATIONS)
+
+
 def test_corpus_equals_brute_force(spark, tiny):
     data = {}
     for r in sorted(spark.read.parquet(f"{tiny}/conversations.parquet").collect(), key=lambda r: (r.conv_id, r.turn)):
