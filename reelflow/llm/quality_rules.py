@@ -26,6 +26,8 @@ SOFT_DUPLICATE_LINES = 5
 MIN_CHARS_PER_WORD, MAX_CHARS_PER_WORD = 2, 20
 # Share of failing documents, after shrinking, from which a host is distrusted.
 MAX_HOST_RATE = 0.5
+# Bits of a window's 64-bit sort key that its position may take from the hash.
+MAX_POSITION_BITS = 16
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -39,7 +41,8 @@ def repeated_window_words(words: Column) -> Column:
 
     Windows are sorted as numbers, a hash above the position, so equal windows become neighbours in one
     sort of primitive values. The position takes as many bits as the text needs; for a text of 1,000
-    words the hash has 54, so that two different windows practically never count as equal.
+    words the hash has 54, so that two different windows practically never count as equal. Where the position
+    needs more than ``MAX_POSITION_BITS``, pairs of the whole hash and the position are sorted instead.
     """
     shift_left = lambda value, bits: F.call_function("shiftleft", value, bits)
     shift_right = lambda value, bits: F.call_function("shiftright", value, bits)
@@ -50,19 +53,24 @@ def repeated_window_words(words: Column) -> Column:
         own = F.transform(starts, lambda at, i: F.least(three, F.coalesce(F.get(starts, i + 1) - at, three)))
         return F.aggregate(own, zero, lambda total, n: total + n)
 
-    def repeated(keys: Column, bits: Column) -> Column:
-        same = lambda key, i: F.coalesce(shift_right(key, bits) == shift_right(F.get(keys, i), bits), F.lit(False))
+    def repeated(keys: Column, window, position) -> Column:
+        same = lambda key, i: F.coalesce(window(key) == window(F.get(keys, i)), F.lit(False))
         found = F.filter(keys, lambda key, i: same(key, i - 1) | same(key, i + 1))
-        starts = F.transform(found, lambda key: key.bitwiseAND(shift_left(one, bits) - 1))
-        return let(F.sort_array(starts), covered)
+        return let(F.sort_array(F.transform(found, position)), covered)
 
     def count(hashes: Column) -> Column:
         def sorted_keys(bits: Column) -> Column:
             keys = F.transform(hashes, lambda h, i: shift_left(h, bits).bitwiseOR(i.cast("long")))
-            return let(F.sort_array(keys), lambda k: repeated(k, bits))
+            return let(F.sort_array(keys), lambda k: repeated(
+                k, lambda key: shift_right(key, bits), lambda key: key.bitwiseAND(shift_left(one, bits) - 1)))
+
+        def sorted_pairs() -> Column:
+            pairs = F.transform(hashes, lambda h, i: F.struct(h.alias("window"), i.cast("long").alias("position")))
+            return let(F.sort_array(pairs), lambda k: repeated(k, lambda key: key["window"], lambda key: key["position"]))
 
         distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(distinct, zero).otherwise(let(F.length(F.bin(F.size(hashes))), sorted_keys))
+        return F.when(distinct, zero).otherwise(let(F.length(F.bin(F.size(hashes))), lambda bits: F.when(
+            bits > MAX_POSITION_BITS, sorted_pairs()).otherwise(sorted_keys(bits))))
 
     def windows(w: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size(w) - 3),

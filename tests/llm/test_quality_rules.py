@@ -43,3 +43,10 @@ def test_small_hosts_are_pulled_to_the_common_rate(spark):
 def test_texts_are_measured_without_python_or_a_shuffle(spark, tiny):
     plan = quality_rules.measure(spark.read.parquet(f"{tiny}/documents.parquet"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_windows_of_a_very_long_text_are_told_apart_by_their_whole_hash(spark):
+    # Made-up text: the hashes of the windows that begin with x377808 and x4675808 have their lowest 44 bits in common.
+    words = [*(f"w{i}" for i in range(530_000)), *"x377808 y z a b c d x4675808 y z e a b c".split()]
+    docs = spark.createDataFrame([(1, " ".join(words), "host")], "doc_id long, text string, source string")
+    assert quality_rules.judge(docs).first().n_repeat_words == 6
