@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,11 +184,15 @@ def running_aggregates(ranged: DataFrame, segment_cols: list[str],
 def with_position(df: DataFrame, order: list, name: str = "pos", num_slices: int | None = None) -> DataFrame:
     """Numbers rows 1, 2, ... in the total order ``order`` (ties in arbitrary but fixed order).
 
+    A row's position is its place in its slice plus the sizes of the slices before it, so rows never leave the JVM.
     Tied rows are told apart by a row id, so even a large group of identical rows is spread over
     several slices instead of landing in one.
     """
-    tagged = df.withColumn("_one", F.lit(1.0)).withColumn("_tie", F.monotonically_increasing_id())
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = range_slices(tagged, [*order, F.col("_tie")], num_slices)
-    scanned = segmented_scan(ranged, [], ["_one"], "sum", prefix="_pos")
-    cols = [c for c in df.columns]
-    return scanned.select(F.col("_pos_one").cast("bigint").alias(name), *cols)
+    # The id counts rows from 0 in its lower 33 bits; slices are read back from files, in their order.
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    sizes = ranged.groupBy(SLICE).agg(F.count(F.lit(1)).alias("_n"))  # one row per slice
+    before = F.coalesce(F.sum("_n").over(Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(sizes.select(SLICE, before.alias("_before")))
+    return placed.join(starts, SLICE).select((F.col("_before") + F.col("_place") + 1).alias(name), *df.columns)

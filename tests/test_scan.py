@@ -45,3 +45,11 @@ def test_identical_rows_spread_over_slices(spark):
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert max(sizes) < 3000
     assert sorted(r.pos for r in out.collect()) == list(range(1, 4011))
+
+
+def test_positions_keep_large_integers_and_stay_in_the_jvm(spark):
+    rows = [(2**53 + 1, None), (2**53, 7), (None, 2**62 + 1)]
+    out = with_position(spark.createDataFrame(rows, "k long, n long"), [F.col("k").asc_nulls_last()], "pos", 2)
+    assert sorted(map(tuple, out.collect())) == [(1, 2**53, 7), (2, 2**53 + 1, None), (3, None, 2**62 + 1)]
+    assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in out._jdf.queryExecution().executedPlan().toString()
