@@ -200,6 +200,34 @@ def apply_splits(df: DataFrame, splits: DataFrame, unbinned: list[str]) -> DataF
     return out.select(*df.columns)
 
 
+def mutual_information(df: DataFrame, cols: list[str], label: str) -> DataFrame:
+    """(column_name, n, mutual_information, rank): how much each column tells about ``label``, in nats.
+
+    Each column is taken over the rows where it and the label are neither null nor NaN; n is their number. All columns
+    are counted in one pass, by (column, value, label). The rest works on these counts, whose number is that of
+    the distinct values, so columns should be discretised first.
+    """
+    def text(c):
+        value = F.col(c)
+        if not isinstance(df.schema[c].dataType, T.StringType):
+            value = F.nanvl(value.cast("double") + 0.0, F.lit(None))  # -0.0 and 0.0 are one value
+        return value.cast("string").alias(c)
+
+    long = df.select(*(text(c) for c in cols), text(label).alias("_label")).unpivot(["_label"], cols, "column_name", "_value")
+    counts = long.filter(F.col("_value").isNotNull() & F.col("_label").isNotNull()).groupBy(
+        "column_name", "_value", "_label").agg(F.count(F.lit(1)).alias("_n"))
+    total = lambda *keys: F.sum("_n").over(Window.partitionBy("column_name", *keys))
+    shared = counts.select("column_name", "_n", total("_value").alias("_x"), total("_label").alias("_y"), total().alias("_all"))
+    part = F.col("_n") / F.col("_all") * F.log(F.col("_n") * F.col("_all") / (F.col("_x") * F.col("_y")))
+    found = shared.groupBy("column_name").agg(F.max("_all").alias("n"), F.sum(part).alias("_sum"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    scored = names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"),
+        F.round(F.greatest(F.coalesce("_sum", F.lit(0.0)), F.lit(0.0)), 9).alias("mutual_information"))
+    place = F.row_number().over(Window.orderBy(F.desc("mutual_information"), "column_name"))  # a row for each column
+    return scored.withColumn("rank", place)
+
+
 def discretize(df: DataFrame, max_bins: int = 32, limit: int = DEFAULT_CATEGORY_LIMIT, fraction: float = 1.0,
                seed: int = SPLIT_SAMPLE_SEED) -> tuple[DataFrame, DataFrame]:
     """Caps text columns, casts the rest to double and bins them by equal-frequency split points.

@@ -71,6 +71,18 @@ def discretize_job(spark: SparkSession, data_dir: str, max_bins: int = 10_000, r
     return out
 
 
+def feature_relevance_job(spark: SparkSession, data_dir: str, max_bins: int = 32) -> DataFrame:
+    """(column_name, n, mutual_information, rank): which features tell most about repayment, after discretising them."""
+    df = applicants(spark, data_dir)
+    numeric = [c for c in NUMERIC if c != "label"]
+    present = {c: F.col(c).isNotNull() for c in ("city", "channel")}
+    capped, _ = features.cap_categories(df.select(*numeric, "label", "city", "channel", *(
+        there.alias(f"has_{c}") for c, there in present.items())), cols=list(present))
+    known = capped.withColumns({c: F.when(F.col(f"has_{c}"), F.col(c)) for c in present})  # capping gives null a value too
+    splits, unbinned = features.fit_splits(known, numeric, max_bins)
+    return features.mutual_information(features.apply_splits(known, splits, unbinned), [*numeric, *present], "label")
+
+
 def applicant_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(app_id, items): one ``column:value`` item per categorical field."""
     return mining.table_to_transactions(applicants(spark, data_dir), CATEGORICAL, ["app_id"])
@@ -226,3 +238,16 @@ b AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PR
 SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN CAST(sum(pos * below * 2 + pos * neg) AS BIGINT) / (CAST(sum(pos) AS BIGINT) * CAST(sum(neg) AS BIGINT) * 2)
        END AS auc FROM b"""
+
+_FEATURES = [c for c in NUMERIC if c != "label"]
+# For tables whose text columns have at most 10,000 distinct values, which stay as they are.
+FEATURE_RELEVANCE_JOB_SQL = f"""WITH b AS ({APPLY_SPLITS_SQL}),
+w AS (SELECT a.label AS y, {", ".join(f"CASE WHEN NOT isnan(b.{c}) THEN CAST(b.{c} AS VARCHAR) END AS {c}" for c in _FEATURES)},
+             city, channel FROM applicants a JOIN b USING (app_id)),
+l AS (UNPIVOT w ON {", ".join(_FEATURES)}, city, channel INTO NAME column_name VALUE x),
+c AS (SELECT column_name, x, y, count(*) AS c FROM l WHERE y IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, sum(c) OVER (PARTITION BY column_name, x) AS cx, sum(c) OVER (PARTITION BY column_name, y) AS cy,
+             sum(c) OVER (PARTITION BY column_name) AS n FROM c),
+m AS (SELECT column_name, CAST(max(n) AS BIGINT) AS n, round(sum(c / n * ln(c * n / (cx * cy))), 9) AS mutual_information
+      FROM s GROUP BY column_name)
+SELECT *, CAST(row_number() OVER (ORDER BY mutual_information DESC, column_name) AS INTEGER) AS rank FROM m"""

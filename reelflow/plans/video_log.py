@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.functions.codecs import encrypt, fingerprint
-from reelflow.functions.digits import is_ascii_digits, is_unicode_digits
+from reelflow.functions.digits import is_ascii_digits, is_unicode_digits, unicode_digits_to_long
 from reelflow.functions.json import explode_json_events, json_object_fields
 from reelflow.functions.times import day_keys, parse_log_time
+from reelflow.operators.ingest import checked_fields, add_by_day
 from reelflow.operators.ordering import range_partition, sort_with_position
 from reelflow.operators.relational import cogroup, inner_join, left_join_default
 from reelflow.operators.sampling import sample_rows
 from reelflow.operators.skew import hot_keys, tag_hot
-from reelflow.plans.sql_common import unicode_digits_sql
+from reelflow.plans.sql_common import unicode_digits_sql, unicode_number_sql
 from reelflow.plans.tables import table
+from reelflow.session import require_checkpoint_dir, work_path
 
 OP_LOG_COLUMNS = ["log_time", "event_uid", "ip", "user_id", "op_type", "client_info", "video_id", "referrer",
                   "props", "r", "platform", "duration_ms", "log_day"]
@@ -99,6 +101,26 @@ def filter_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.filter(keep).select("event_uid", "user_id", "r", "duration_ms")
 
 
+def log_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Loads the log into a typed table stored by event day, ``<output_dir>/events``, and returns that table.
+
+    Events without a readable time, or whose user_id, r or duration_ms is no whole number, go to ``<output_dir>/rejected``,
+    by log day, as they came and with the names of the failing fields. Both tables may hold earlier loads: an
+    event is stored once, however often it is delivered or loaded.
+    """
+    output_dir = output_dir or work_path(spark, "event_tables")
+    typed = {"log_time": parse_log_time("log_time"),
+             **{c: unicode_digits_to_long(c) for c in ("user_id", "r", "duration_ms")}}
+    require_checkpoint_dir(spark)
+    events = checked_fields(dedupe_op_log(spark, data_dir), typed).checkpoint(eager=True)
+    accepted = events.filter(F.size("failed_fields") == 0).select(
+        "event_uid", typed["log_time"].alias("event_ts"), day_keys(typed["log_time"])[0].alias("event_day"),
+        typed["user_id"].alias("user_id"), "op_type", "video_id", typed["r"].alias("r"), typed["duration_ms"].alias("duration_ms"))
+    add_by_day(accepted, f"{output_dir}/events", "event_day", "event_uid")
+    add_by_day(events.filter(F.size("failed_fields") > 0), f"{output_dir}/rejected", "log_day", "event_uid", moving=True)
+    return spark.read.schema(accepted.schema).parquet(f"{output_dir}/events").select(accepted.columns)
+
+
 def event_count_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """(video_id, events, duration_sum) over all rows; only ASCII-digit durations are summed."""
     log = op_log(spark, data_dir).filter(F.col("video_id").isNotNull())
@@ -234,3 +256,10 @@ SECONDARY_SORT_OPS_SQL = """SELECT row_number() OVER (ORDER BY op_type, duration
        op_type, duration, event_uid
 FROM (SELECT op_type, TRY_CAST(duration_ms AS BIGINT) AS duration, event_uid FROM op_log
       WHERE regexp_full_match(duration_ms, '[0-9]+')) WHERE duration IS NOT NULL"""
+
+LOG_INGEST_JOB_SQL = f"""WITH e AS (SELECT DISTINCT ON (event_uid) *, try_strptime(log_time, '[%d/%b/%Y:%H:%M:%S %z]') AS event_ts,
+    {unicode_number_sql('user_id')} AS u, {unicode_number_sql('r')} AS c, {unicode_number_sql('duration_ms')} AS d
+  FROM op_log ORDER BY event_uid, log_day)
+SELECT event_uid, event_ts, strftime(event_ts, '%Y-%m-%d') AS event_day, u AS user_id, op_type, video_id, c AS r, d AS duration_ms
+FROM e WHERE event_ts IS NOT NULL AND u IS NOT NULL AND c IS NOT NULL AND d IS NOT NULL
+  AND {unicode_digits_sql('user_id')} AND {unicode_digits_sql('r')} AND {unicode_digits_sql('duration_ms')}"""

@@ -58,6 +58,10 @@ CHECKED = [
     (graph.pagerank_job, graph.PAGERANK_JOB_SQL),
     (streams.stream_item_weights, streams.STREAM_ITEM_WEIGHTS_SQL),
     (streams.expire_state, streams.EXPIRE_STATE_SQL),
+    (streams.live_pair_weights, streams.LIVE_PAIR_WEIGHTS_SQL),
+    (streams.live_similar_items, streams.LIVE_SIMILAR_ITEMS_SQL),
+    (video_log.log_ingest_job, video_log.LOG_INGEST_JOB_SQL),
+    (applicants.feature_relevance_job, applicants.FEATURE_RELEVANCE_JOB_SQL),
 ]
 
 
