@@ -9,7 +9,8 @@ another. So no group is split, and a bucket of alike texts costs few comparisons
 pair's registers with equal weights differ, which four bits of each register show, it goes no further. Others are a link if the exact
 Jaccard similarity of the two shingle sets is high enough. Groups are the connected components of the links.
 
-Registers with equal weights agree as often as the exact similarity says, also where one text repeats what the
+The weighted signature only brings further pairs together; every pair must pass the registers with equal weights.
+Those agree as often as the exact similarity says, also where one text repeats what the
 other lacks. With 30 bands of 6 such registers a pair at the threshold of 0.8 meets in a bucket with probability 0.9999. It is lost by
 its differing registers with a probability below 0.00001.
 """
@@ -187,21 +188,19 @@ def first_common_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def similar_members(cells: pa.Table, threshold: float) -> pa.Table:
-    """Links (a, b) between two blocks of one bucket's members, for pairs of which at least one member leads.
+    """Links (a, b) between a block of one bucket's leading members and a block of all its members.
 
     Of all buckets a pair meets in, that of its first common band judges it.
     """
-    band, i, j = (cells[name][0].as_py() for name in ("band", "i", "j"))
+    band = cells["band"][0].as_py()
     column = {name: cells[name].combine_chunks() for name in cells.column_names}
     bands, planes = (column[name].flatten().to_numpy().reshape(len(cells), -1) for name in ("bands", "planes"))
     planes = planes.view(np.uint64).reshape(len(cells), PLANES, PLANE_LONGS)  # NumPy counts bits of absolute values
-    block, leads, component = (column[name].to_numpy(zero_copy_only=False) for name in ("block", "leads", "component"))
+    leads, component = (column[name].to_numpy(zero_copy_only=False) for name in ("leads", "component"))
 
-    first, second = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    first, second = np.flatnonzero(leads), np.flatnonzero(~leads)
     differ = np.bitwise_or.reduce(planes[first][:, None] ^ planes[second][None], axis=2)
-    near = np.bitwise_count(differ).sum(axis=2) <= most_differing(threshold)
-    near &= leads[first][:, None] | leads[second][None]
-    a, b = np.nonzero(np.triu(near, 1) if i == j else near)
+    a, b = np.nonzero(np.bitwise_count(differ).sum(axis=2) <= most_differing(threshold))
     a, b = first[a], second[b]
     judged = (component[a] != component[b]) & (first_common_band(bands[a], bands[b]) == band)
     a, b = a[judged], b[judged]
@@ -220,23 +219,30 @@ def similar_members(cells: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": column["id"].take(pa.array(a[linked])), "b": column["id"].take(pa.array(b[linked]))})
 
 
-def similar_to_any(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) of bucket members to those of their bucket that lead (``leads``).
+def similar_to_any(rows: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) of bucket members to the ``leaders`` of their bucket.
 
-    A bucket is cut into blocks of bounded size, and a task compares two of them, so that only links leave it.
+    Members and leaders are cut into blocks of bounded size, and a task compares one of each, so that only links leave
+    it. Few members lead at first, so they are what is copied to each block.
     """
-    sizes = rows.select("band", "id").join(sets.select("id", F.size("shingles").alias("size")), "id")
-    blocks = sizes.groupBy("band").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    cut = rows.join(lookup_side(stored(blocks, "bucket_blocks")), "band").withColumn(
-        "block", F.pmod(F.xxhash64("id", "band"), "blocks").cast("int"))
-    cells = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id",
-        "component", "leads", "planes").join(sets, "id")
+    def blocks(members: DataFrame, name: str) -> DataFrame:
+        sizes = members.select("band", "id").join(sets.select("id", F.size("shingles").alias("size")), "id")
+        return sizes.groupBy("band").agg(F.ceil(F.greatest(
+            F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias(name))
+
+    counts = lookup_side(stored(blocks(rows, "all_blocks").join(blocks(leaders, "lead_blocks"), "band"), "bucket_blocks"))
+
+    def cells(members: DataFrame, own: str, other: str, leads: bool) -> DataFrame:
+        copied = members.join(counts, "band").withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        block = F.pmod(F.xxhash64("id", "band"), own).cast("int")
+        i, j = (block, F.col("other")) if leads else (F.col("other"), block)
+        return copied.select("band", i.alias("i"), j.alias("j"), "id", "component", "planes", F.lit(leads).alias("leads"))
+
+    met = cells(leaders, "lead_blocks", "all_blocks", True).unionByName(cells(rows, "all_blocks", "lead_blocks", False))
     schema = ", ".join(f"{name} {dict(rows.dtypes)['id']}" for name in ("a", "b"))
-    spread = cells.repartition(task_count(rows.sparkSession), "band", "i", "j").groupBy("band", "i", "j")
-    met = spread.applyInArrow(lambda table: similar_members(table, threshold), schema)
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    spread = met.join(sets, "id").repartition(task_count(rows.sparkSession), "band", "i", "j").groupBy("band", "i", "j")
+    found = spread.applyInArrow(lambda table: similar_members(table, threshold), schema)
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str, threshold: float) -> DataFrame:
@@ -260,13 +266,14 @@ def similar_classes(classes: DataFrame, docs: DataFrame, key: str, text_col: str
         rows = stored(rows.join(lookup_side(stored(mixed.select("band"), "mixed_buckets")), "band"), "mixed_rows")
         if rows.isEmpty():
             return links
-        rows = rows.withColumn("leads", place.between(compared + 1, limit))
+        # Each task keeps only what may lead before a bucket's members meet to be ranked.
+        ranked = rows.withColumn("place", place).filter(F.col("place") <= limit).filter(F.col("place") > compared)
+        leaders = stored(ranked.select("band", "id", "component", "planes"), "leaders")
         if compared:
-            found = similar_to_any(rows, sets.join(classes.select("id", "bands"), "id"), threshold)
+            found = similar_to_any(rows, leaders, sets.join(classes.select("id", "bands"), "id"), threshold)
         else:
-            leaders = rows.filter("leads").select("band", F.col("id").alias("leader"), F.col("component").alias("other"),
-                                                  F.col("planes").alias("leader_planes"))
-            found = similar_to_first(rows, stored(leaders, "leaders"), sets, threshold)
+            leaders = leaders.toDF("band", "leader", "other", "leader_planes")
+            found = similar_to_first(rows, leaders, sets, threshold)
         links = stored(links.union(found), "class_links")
         compared, limit = limit, limit * LEADERS
 
@@ -275,7 +282,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text_col: str = "text"
                     threshold: float = THRESHOLD) -> DataFrame:
     """Per input row: key, group_id (the smallest key in its group) and kept (whether it is that one).
 
-    Texts without a word are in no group but their own. Rows that share a key are kept or dropped together.
+    Texts without a word are in no group but their own. Rows that share a key are kept or dropped together; those
+    without one are in no group and kept.
     """
     docs = docs.select(key, text_col)
     found = stored(sketches(docs, key, text_col), "sketches")
@@ -290,7 +298,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text_col: str = "text"
     members = found.select("id", *digest).join(lookup_side(named), digest).select(F.col("id").alias(key), "group_id")
     members = stored(members.distinct(), "group_members").groupBy(key).agg(F.min("group_id").alias("group_id"))
     group = F.coalesce("group_id", key)
-    return docs.select(key).join(members, key, "left").select(key, group.alias("group_id"), (group == F.col(key)).alias("kept"))
+    return docs.select(key).join(members, key, "left").select(key, group.alias("group_id"), F.coalesce(group == F.col(key), F.lit(True)).alias("kept"))
 
 
 def group_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
