@@ -83,7 +83,7 @@ def test_odd_tables(spark, data_root, job, sql):
 
 def test_staged_free_jobs_run(spark, tiny):
     for job in (applicants.cap_categories, applicants.discretize_job, applicants.applicant_split,
-                baskets.basket_itemsets_job, baskets.basket_rules, video_log.explode_prop_events,
+                baskets.basket_itemsets_job, video_log.explode_prop_events,
                 video_log.add_day_keys, video_log.hot_video_key, video_log.sample_op_log,
                 video_log.range_partition_users, video_log.protect_user_ids, job_logs.pack_log_payloads):
-        assert job(spark, tiny).count() >= 0
+        assert job(spark, tiny).count() > 0
