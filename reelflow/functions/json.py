@@ -23,11 +23,15 @@ def _variant_array(c: Column) -> Column:
 def normalized_object(m: Column) -> Column:
     """A canonical text of a JSON object given as ``map<string, variant>``.
 
-    Keys come sorted from the variant encoding; every number is rewritten as a double, so 1, 1.0
-    and 1e0 give the same text while strings and nested values keep their JSON form.
+    Keys come sorted from the variant encoding; every number is rewritten, so 1, 1.0 and 1e0 give the same text while
+    strings and nested values keep their JSON form. Numbers that decimals can hold stay exact, others become doubles.
     """
+    def number(val: Column) -> Column:
+        exact, rounded = val.try_cast("decimal(38,18)"), val.cast("double")
+        return F.when(exact.cast("double") == rounded, exact.cast("string")).otherwise(rounded.cast("string"))
+
     return F.to_json(F.transform_values(m, lambda key, val: F.when(
-        F.to_json(val).rlike(r"^-?[0-9]"), val.cast("double").cast("string")).otherwise(F.to_json(val))))
+        F.to_json(val).rlike(r"^-?[0-9]"), number(val)).otherwise(F.to_json(val))))
 
 
 def explode_json_events(df: DataFrame, json_col: str, keep: list[str], k: str = "k", v: str = "v") -> DataFrame:
@@ -40,11 +44,12 @@ def explode_json_events(df: DataFrame, json_col: str, keep: list[str], k: str =
     """
     objects = F.filter(F.transform(_variant_array(F.col(json_col)), lambda e: e.try_cast("map<string,variant>")),
                        lambda m: m.isNotNull())
-    entries = F.array_distinct(F.transform(objects, lambda m: F.struct(
+    entries = F.transform(objects, lambda m: F.struct(
         normalized_object(m).alias("n"),
         F.element_at(m, F.lit(k)).try_cast("string").alias("k"),
-        F.element_at(m, F.lit(v)).try_cast("double").alias("v"))))
-    exploded = df.select(*keep, F.explode(entries).alias("_e"))
+        F.element_at(m, F.lit(v)).try_cast("double").alias("v")))
+    first = F.filter("_all", lambda e, i: F.array_position(F.col("_all.n"), e["n"]) == i + 1)
+    exploded = df.select(*keep, entries.alias("_all")).select(*keep, F.explode(first).alias("_e"))
     return exploded.select(*keep, F.col("_e.k").alias(k), F.col("_e.v").alias(v))
 
 

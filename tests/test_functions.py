@@ -3,6 +3,7 @@
 import base64
 import datetime as dt
 import gzip
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,14 @@ def test_explode_json_events(spark):
     assert got == [("e1", "q1", 1.0), ("e1", "q1", 2.0), ("e1", "q2", None)]
 
 
+def test_equal_json_objects_give_one_row(spark):
+    df = spark.createDataFrame([
+        ("a", '[{"k":1e0,"v":2},{"v":2.0,"k":1}]'), ("b", '[{"x":9007199254740993},{"x":9007199254740992}]'),
+        ("c", '[{"k":"1","v":0},{"k":1,"v":0},{"k":1,"v":1e-30},{"k":1,"v":-0.5},{"k":1,"v":-5e-1}]')], "id string, props string")
+    counts = Counter(r.id for r in explode_json_events(df, "props", ["id"]).collect())
+    assert counts == {"a": 1, "b": 2, "c": 4}
+
+
 def test_json_objects_and_records(spark):
     df = spark.createDataFrame([("a", '{"os":"ios","ver":7.7}'), ("b", '{"os":'), ("c", ""), ("d", None),
                                 ("e", '["os"]')], "id string, j string")
