@@ -12,7 +12,7 @@ import gzip
 import zlib
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,26 +84,30 @@ def encoded_length(c, charset: str) -> Column:
     return length(_col(c))
 
 
+def _secret(value: str) -> Column:
+    """``value`` as a column that is read from a one-row table, so that neither plans nor event logs show it."""
+    return SparkSession.active().createDataFrame([(value,)], "secret string").scalar()
+
+
 def encrypt(c, key: str, deterministic: bool = False) -> Column:
     """Lower-case hex AES-GCM ciphertext of the UTF-8 text.
 
     By default every value gets a random IV. With ``deterministic`` the IV is derived from the key
     and the value (synthetic IV), so equal values give equal tokens and can still be joined, at the
-    cost of revealing which values are equal.
+    cost of revealing which values are equal. The key stays out of query plans.
     """
-    text = _col(c)
-    key_col = F.lit(key)
+    text, hidden = _col(c), _secret(key)
     if deterministic:
-        iv = F.substring(F.unhex(F.sha2(F.concat(key_col, F.lit("\u0000"), text), 256)), 1, 12)
-        cipher = F.aes_encrypt(text, key_col, F.lit("GCM"), F.lit("DEFAULT"), iv)
+        iv = F.substring(F.unhex(F.sha2(F.concat(hidden, F.lit("\u0000"), text), 256)), 1, 12)
+        cipher = F.aes_encrypt(text, hidden, F.lit("GCM"), F.lit("DEFAULT"), iv)
     else:
-        cipher = F.aes_encrypt(text, key_col, F.lit("GCM"))
+        cipher = F.aes_encrypt(text, hidden, F.lit("GCM"))
     return F.lower(F.hex(cipher))
 
 
 def decrypt(c, key: str) -> Column:
     """Text from a token of :func:`encrypt`; a wrong key or damaged token gives null."""
-    return F.try_aes_decrypt(from_hex(c), F.lit(key), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(from_hex(c), _secret(key), F.lit("GCM")).cast("string")
 
 
 ship_by_value(__name__)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.operators.skew import heavy_keys, hot_key_join
+
 # Broadcast a lookup side only below this many keys; larger sides take a shuffled join.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -51,12 +53,12 @@ def broadcast_lookup(fact: DataFrame, dim: DataFrame, key: str, value: str,
     """Fact rows whose key exists in ``dim``, with that key's single lookup value.
 
     The lookup side is reduced to one value per key and counted first; it is broadcast only when
-    it has at most ``max_broadcast_rows`` keys, otherwise the join shuffles both sides.
+    it has at most ``max_broadcast_rows`` keys, otherwise the join shuffles both sides and spreads the hot keys.
     """
     lookup = one_value_per_key(dim, key, value)
-    n_keys = lookup.count()
-    side = F.broadcast(lookup) if n_keys <= max_broadcast_rows else lookup
-    return fact.join(side, key, "inner")
+    if lookup.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(lookup), key, "inner")
+    return hot_key_join(fact, lookup, key, heavy_keys(fact, key))
 
 
 def derive_columns(df: DataFrame, exprs: dict[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.functions.codecs import encoded_length, pack_text
-from reelflow.operators.logs import audit_logs
+from reelflow.operators.logs import audit_logs, error_digest
 from reelflow.plans.tables import table
 from reelflow.session import work_path
 from reelflow.sources.text import DAY_LAYOUTS, read_whole_files, write_text
@@ -49,6 +49,19 @@ def log_audit_job(spark: SparkSession, log_root: str, as_of: dt.date | str | Non
     return reports
 
 
+def error_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, pattern, lines, files, is_new): error lines of all job logs as patterns, to tell new faults from known ones."""
+    return error_digest(table(spark, data_dir, "job_log_files"))
+
+
+ERROR_DIGEST_JOB_SQL = r"""WITH l AS (SELECT path, regexp_extract(path, '(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS day,
+           unnest(regexp_split_to_array(content, '\r?\n')) AS line FROM job_log_files),
+h AS (SELECT path, day, regexp_replace(line, '[0-9]+', '#', 'g') AS pattern,
+             upper(replace(line, 'BindException', '')) AS rest FROM l WHERE day <> ''),
+d AS (SELECT day, pattern, count(*) AS lines, count(DISTINCT path) AS files FROM h
+      WHERE contains(rest, 'ERROR') OR contains(rest, 'EXCEPTION') GROUP BY day, pattern)
+SELECT *, day = min(day) OVER (PARTITION BY pattern) AS is_new FROM d"""
+
 LOG_AUDIT_JOB_SQL = r"""WITH f AS (SELECT path, content, regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS day
            FROM job_log_files),
 d AS (SELECT * FROM f WHERE day = (SELECT day FROM f WHERE day <> '' GROUP BY day ORDER BY count(*) DESC, day DESC LIMIT 1))

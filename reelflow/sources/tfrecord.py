@@ -1,10 +1,9 @@
 """Typed training examples from LibSVM lines, and TFRecord files of ``tf.train.Example`` records.
 
-Writing runs on the executors: each task encodes its partition into a hidden temporary file and
-returns the file's name; once the job has succeeded, the driver publishes exactly those files
-under their final names, so readers never see partial output and a retried task's abandoned
-attempt is never published. Reading back uses Spark's Python data source API. Both need a file
-system that the executors' Python processes can open by path (a local or mounted shared folder).
+Both directions are a Spark data source named ``tfrecord``. Tasks write to a hidden folder beside the target; once all
+have succeeded, the commit step moves exactly the files they reported to their final names, so readers never see partial
+output and a retried task's abandoned attempt is never published. Paths may name any file system that Arrow can open
+(``file``, ``hdfs``, ``s3``, ``gs`` and others); a path without a scheme is a local or mounted one.
 
 Framing per record: little-endian uint64 length, masked CRC-32C of the length bytes, the
 payload, masked CRC-32C of the payload. Payloads are protobuf ``Example`` messages whose
@@ -14,15 +13,17 @@ features are ``label`` (int64), one int64 list per ``ints`` entry and one float
 
 from __future__ import annotations
 
-import os
 import struct
 import uuid
+from dataclasses import dataclass
+from itertools import groupby
 
-import pandas as pd
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
+                                    WriterCommitMessage)
 
 from reelflow.session import ship_by_value
 
@@ -61,30 +62,49 @@ def _ascii_digits(c: Column) -> Column:
 # --- CRC-32C (Castagnoli), table generated from the reflected polynomial ---------------------
 
 _CRC_POLY = 0x82F63B78
-_CRC_TABLE = []
-for _n in range(256):
-    _c = _n
-    for _ in range(8):
-        _c = (_c >> 1) ^ _CRC_POLY if _c & 1 else _c >> 1
-    _CRC_TABLE.append(_c)
+_CRC_TABLE = np.arange(256, dtype=np.uint32)
+for _ in range(8):
+    _CRC_TABLE = np.where(_CRC_TABLE & 1, (_CRC_TABLE >> 1) ^ _CRC_POLY, _CRC_TABLE >> 1).astype(np.uint32)
+_CRC_LIST = _CRC_TABLE.tolist()
+# Below this many texts of a length, stepping through them one by one is faster than array steps.
+_FEW_TEXTS = 32
 
 
-def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
-    table = _CRC_TABLE
+def crc32c(data: bytes, crc: int = 0xFFFFFFFF) -> int:
+    """CRC-32C of ``data``, continuing from the inner state ``crc``."""
+    table = _CRC_LIST
     for b in data:
         crc = table[(crc ^ b) & 0xFF] ^ (crc >> 8)
     return crc ^ 0xFFFFFFFF
 
 
-def masked_crc(data: bytes) -> int:
-    crc = crc32c(data)
-    return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
+def masked_crcs(texts: list[bytes]) -> np.ndarray:
+    """Masked CRC-32C of every text, taking one byte of all texts in each step."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    order = np.argsort(-lengths, kind="stable")
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    starts = (np.cumsum(lengths) - lengths)[order]
+    longest_first = lengths[order]
+    crc = np.full(len(texts), 0xFFFFFFFF, np.uint32)
+    step, left = 0, int(np.count_nonzero(longest_first))
+    while left >= _FEW_TEXTS:
+        part = crc[:left]
+        crc[:left] = _CRC_TABLE[(part ^ data[starts[:left] + step]) & 0xFF] ^ (part >> 8)
+        step += 1
+        left = int(np.searchsorted(-longest_first, -step, side="left"))
+    crc ^= 0xFFFFFFFF
+    for i in range(left):
+        crc[i] = crc32c(texts[order[i]][step:], int(crc[i]) ^ 0xFFFFFFFF)
+    out = np.empty_like(crc)
+    out[order] = ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
+    return out
 
 
-def frame(payload: bytes) -> bytes:
-    length = struct.pack("<Q", len(payload))
-    return length + struct.pack("<I", masked_crc(length)) + payload + struct.pack("<I", masked_crc(payload))
+def frames(payloads: list[bytes]) -> bytes:
+    """The payloads as consecutive TFRecord records."""
+    lengths = [struct.pack("<Q", len(p)) for p in payloads]
+    parts = zip(lengths, masked_crcs(lengths).tolist(), payloads, masked_crcs(payloads).tolist())
+    return b"".join(n + struct.pack("<I", n_crc) + p + struct.pack("<I", p_crc) for n, n_crc, p, p_crc in parts)
 
 
 # --- Minimal protobuf encoding of tf.train.Example ------------------------------------------
@@ -198,26 +218,46 @@ def decode_example(payload: bytes) -> tuple[int | None, dict, dict]:
     return label, ints, floats
 
 
-def read_records(path: str):
-    """Yields each record payload of a TFRecord file, checking both checksums."""
-    with open(path, "rb") as f:
-        while True:
-            head = f.read(12)
-            if not head:
-                return
-            length = struct.unpack("<Q", head[:8])[0]
-            if struct.unpack("<I", head[8:])[0] != masked_crc(head[:8]):
-                raise ValueError(f"bad length checksum in {path}")
-            payload = f.read(length)
-            if struct.unpack("<I", f.read(4))[0] != masked_crc(payload):
-                raise ValueError(f"bad payload checksum in {path}")
-            yield payload
+# Records whose checksums are verified together hold about this many bytes.
+CHECKED_BYTES = 4 << 20
+
+
+def _checked(records: list[tuple[bytes, int, bytes, int]], name: str) -> list[bytes]:
+    lengths, length_crcs, payloads, payload_crcs = zip(*records)
+    if masked_crcs(lengths).tolist() != list(length_crcs) or masked_crcs(payloads).tolist() != list(payload_crcs):
+        raise ValueError(f"bad checksum in {name}")
+    return payloads
+
+
+def read_records(stream, name: str):
+    """Yields each record payload of an open TFRecord file, checking both checksums."""
+    records, size = [], 0
+    while head := stream.read(12):
+        length, length_crc = struct.unpack("<QI", head) if len(head) == 12 else (0, -1)
+        if length_crc != masked_crcs([head[:8]])[0]:
+            raise ValueError(f"bad length checksum in {name}")
+        body = stream.read(length + 4)
+        if len(body) != length + 4:
+            raise ValueError(f"{name} ends within a record")
+        records.append((head[:8], length_crc, body[:-4], struct.unpack("<I", body[-4:])[0]))
+        size += length
+        if size >= CHECKED_BYTES:
+            yield from _checked(records, name)
+            records, size = [], 0
+    if records:
+        yield from _checked(records, name)
 
 
 # --- Spark data source ----------------------------------------------------------------------
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``path`` names, and the path within it."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), path
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
 
 
 class _FilePartition(InputPartition):
@@ -227,19 +267,67 @@ class _FilePartition(InputPartition):
 
 class _TFRecordReader(DataSourceReader):
     def __init__(self, path: str):
-        self.path = _local(path)
+        self.path = path
 
     def partitions(self):
-        names = sorted(n for n in os.listdir(self.path) if n.endswith(".tfrecord"))
-        return [_FilePartition(os.path.join(self.path, n)) for n in names]
+        files, base = file_system(self.path)
+        found = [f.path for f in files.get_file_info(fs.FileSelector(base, recursive=True))]
+        return [_FilePartition(p) for p in sorted(found) if p.endswith(".tfrecord") and "/_temporary-" not in p]
 
     def read(self, partition):
-        for payload in read_records(partition.path):
-            yield decode_example(payload)
+        if partition is None:  # what Spark passes where there are no files
+            return
+        with file_system(self.path)[0].open_input_stream(partition.path) as stream:
+            for payload in read_records(stream, partition.path):
+                yield decode_example(payload)
+
+
+@dataclass
+class _Written(WriterCommitMessage):
+    files: list[tuple[str, str]]
+
+
+class _TFRecordWriter(DataSourceArrowWriter):
+    """Writes rows to one file per task and folder; rows of a folder should come together."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.run = uuid.uuid4().hex
+        files, base = file_system(path)
+        self.base = base.rstrip("/")
+        self.temp = f"{self.base}/_temporary-{self.run}"
+        files.create_dir(self.temp, recursive=True)
+
+    def write(self, iterator):
+        files, written, out, current = file_system(self.path)[0], [], None, None
+        for batch in iterator:
+            for folder, rows in groupby(batch.to_pylist(), key=lambda r: r["folder"]):
+                if out is None or folder != current:
+                    if out is not None:
+                        out.close()
+                    written.append((f"{self.temp}/{uuid.uuid4().hex}", folder))
+                    out, current = files.open_output_stream(written[-1][0]), folder
+                out.write(frames([encode_example(r["label"], dict(r["ints"] or ()), dict(r["floats"] or ()))
+                                  for r in rows]))
+        if out is not None:
+            out.close()
+        return _Written(written)
+
+    def commit(self, messages):
+        files = file_system(self.path)[0]
+        written = sorted((folder, temp) for m in messages if m is not None for temp, folder in m.files)
+        for i, (folder, temp) in enumerate(written):
+            target = f"{self.base}/{folder}".rstrip("/")
+            files.create_dir(target, recursive=True)
+            files.move(temp, f"{target}/part-{i:05d}-{self.run[:8]}.tfrecord")
+        files.delete_dir(self.temp)
+
+    def abort(self, messages):
+        file_system(self.path)[0].delete_dir(self.temp)
 
 
 class TFRecordDataSource(DataSource):
-    """``tfrecord`` format: read ``(label, ints, floats)`` example tables."""
+    """``tfrecord`` format: ``(label, ints, floats)`` example tables; when written, with the ``folder`` of each row."""
 
     @classmethod
     def name(cls) -> str:
@@ -251,44 +339,29 @@ class TFRecordDataSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return _TFRecordReader(self.options["path"])
 
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        return _TFRecordWriter(self.options["path"])
 
-def write_tfrecords(examples: DataFrame, path: str) -> int:
-    """Writes (label, ints, floats) rows as TFRecord files under ``path``; returns the record count.
 
-    One file per non-empty task partition, published only after the whole job has succeeded.
+def write_tfrecords(examples: DataFrame, path: str, by: str | None = None) -> int:
+    """Adds (label, ints, floats) rows as TFRecord files under ``path``; returns the record count.
+
+    One file per non-empty task partition, published only after the whole job has succeeded. With ``by``, each value of
+    that column has its own folder ``<by>=<value>``.
     """
-    local = _local(path)
-    temp_dir = os.path.join(local, f"_temporary-{uuid.uuid4().hex}")
-    os.makedirs(temp_dir, exist_ok=True)
-
-    def write_partition(batches):
-        temp = os.path.join(temp_dir, f"{uuid.uuid4().hex}.tfrecord")
-        n = 0
-        with open(temp, "wb") as out:
-            for pdf in batches:
-                for label, ints, floats in zip(pdf["label"], pdf["ints"], pdf["floats"]):
-                    out.write(frame(encode_example(label, dict(ints) if ints is not None else {},
-                                                   dict(floats) if floats is not None else {})))
-                    n += 1
-        yield pd.DataFrame({"temp": [temp], "records": [n]})
-
-    written = examples.select("label", "ints", "floats").mapInPandas(
-        write_partition, "temp string, records bigint").collect()
-    total = 0
-    for i, row in enumerate(sorted(written, key=lambda r: r["temp"])):
-        if row["records"]:
-            os.replace(row["temp"], os.path.join(local, f"part-{i:05d}-{uuid.uuid4().hex[:8]}.tfrecord"))
-            total += row["records"]
-        else:
-            os.remove(row["temp"])
-    for leftover in os.listdir(temp_dir):
-        os.remove(os.path.join(temp_dir, leftover))
-    os.rmdir(temp_dir)
-    return total
+    examples.sparkSession.dataSource.register(TFRecordDataSource)
+    folder = F.lit("") if by is None else F.concat(F.lit(f"{by}="), F.col(by).cast("string"))
+    rows = examples.select("label", "ints", "floats", folder.alias("folder"))
+    if by is not None:
+        rows = rows.repartitionByRange("folder", F.xxhash64("label", F.to_json("ints"), F.to_json("floats"))) \
+            .sortWithinPartitions("folder")
+    counted = Observation()
+    rows.observe(counted, F.count(F.lit(1)).alias("records")).write.format("tfrecord").mode("append").save(path)
+    return counted.get["records"]
 
 
 def read_tfrecords(spark, path: str) -> DataFrame:
-    """(label, ints, floats) rows from TFRecord files written by :func:`write_tfrecords`."""
+    """(label, ints, floats) rows from the TFRecord files anywhere under ``path``."""
     spark.dataSource.register(TFRecordDataSource)
     return spark.read.format("tfrecord").load(path)
 

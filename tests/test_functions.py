@@ -127,3 +127,12 @@ def test_day_keys_use_the_utc_date_in_any_session_zone(spark):
             assert [r.d for r in df.select(dash.alias("d")).collect()] == ["2026-09-30", "2026-10-02"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_encryption_key_stays_out_of_plans(spark, capsys):
+    key = "made-up-test-key"
+    encrypt_ids = spark.range(3).select(encrypt(F.col("id").cast("string"), key, True).alias("t"))
+    encrypt_ids.select(decrypt("t", key).alias("v")).explain("extended")
+    assert "aes" in capsys.readouterr().out.lower()
+    encrypt_ids.select(decrypt("t", key).alias("v")).explain("extended")
+    assert key not in capsys.readouterr().out

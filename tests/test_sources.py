@@ -1,12 +1,15 @@
 """Readers and writers: delimited text, day folders, LibSVM and TFRecord."""
 
+import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelflow.sources.libsvm import read_libsvm, to_libsvm_lines
 from reelflow.sources.text import day_folder, read_daily_parquet, read_delimited, write_delimited
-from reelflow.sources.tfrecord import crc32c, libsvm_to_examples, read_tfrecords, write_tfrecords
+from reelflow.sources.tfrecord import (crc32c, frames, libsvm_to_examples, masked_crcs, read_records, read_tfrecords,
+                                       write_tfrecords)
 
 
 def test_delimited_round_trip(spark, scratch):
@@ -48,3 +51,26 @@ def test_examples_and_tfrecord_round_trip(spark, scratch):
     assert n == 2 and all(f.endswith(".tfrecord") for f in files) and not any(f.startswith("_") for f in files)
     back = sorted((r.label, dict(r.ints), dict(r.floats)) for r in read_tfrecords(spark, f"{scratch}/tf").collect())
     assert back == got
+
+
+def test_tfrecords_on_a_path_with_a_scheme_by_folder(spark, scratch):
+    rows = spark.createDataFrame([(i % 2, {"n": i}, {"x": 0.5}, f"2026-10-0{i % 3 + 1}") for i in range(200)],
+                                 "label bigint, ints map<string,bigint>, floats map<string,float>, day string")
+    assert write_tfrecords(rows, f"file://{scratch}/days", by="day") == 200
+    assert sorted(os.listdir(f"{scratch}/days")) == ["day=2026-10-01", "day=2026-10-02", "day=2026-10-03"]
+    assert sorted(r.ints["n"] for r in read_tfrecords(spark, f"file:{scratch}/days").collect()) == list(range(200))
+    one_day = read_tfrecords(spark, f"{scratch}/days/day=2026-10-02").collect()
+    assert sorted(r.ints["n"] for r in one_day) == list(range(1, 200, 3))
+    assert write_tfrecords(rows.limit(0), f"{scratch}/none") == 0 and read_tfrecords(spark, f"{scratch}/none").count() == 0
+
+
+def test_checksums_of_many_texts_equal_those_of_each():
+    texts = [bytes([i % 251]) * (i * 7 % 90) for i in range(300)] + [b"x" * 5000]
+    for text, got in zip(texts, masked_crcs(texts).tolist()):
+        crc = crc32c(text)
+        assert got == (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
+    damaged = bytearray(frames(texts))
+    assert list(read_records(io.BytesIO(bytes(damaged)), "made-up")) == texts
+    damaged[-100] ^= 1  # deliberately damaged for the test
+    with pytest.raises(ValueError, match="checksum"):
+        list(read_records(io.BytesIO(bytes(damaged)), "made-up"))

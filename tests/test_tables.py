@@ -5,7 +5,7 @@ import os
 import pytest
 
 from reelflow.plans import (applicants, baskets, cells, daily_jobs, graph, job_logs, recommendation, stats,
-                            streams, video_log)
+                            streams, video_log, viewing)
 from tests.conftest import assert_same_bag
 
 CHECKED = [
@@ -62,6 +62,10 @@ CHECKED = [
     (streams.live_similar_items, streams.LIVE_SIMILAR_ITEMS_SQL),
     (video_log.log_ingest_job, video_log.LOG_INGEST_JOB_SQL),
     (applicants.feature_relevance_job, applicants.FEATURE_RELEVANCE_JOB_SQL),
+    (job_logs.error_digest_job, job_logs.ERROR_DIGEST_JOB_SQL),
+    (viewing.session_job, viewing.SESSION_JOB_SQL),
+    (viewing.stat_asof_join_job, viewing.STAT_ASOF_JOIN_JOB_SQL),
+    (viewing.return_examples_job, viewing.RETURN_EXAMPLES_JOB_SQL),
 ]
 
 
