@@ -27,6 +27,8 @@ from reelflow.session import ship_by_value
 ship_by_value(__name__)
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+# A block's text, ids and pieces are in memory at once, in two Python processes per task when ids are decoded too.
+BLOCK_BYTES = 6_000_000
 # The split pattern the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DOUBLE_SPACE = re.compile(r"\s\s")
@@ -63,7 +65,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
     is replaced. ``docs`` must be a stored table or a projection of one, as it is read twice.
     """
     docs = docs.drop("ids") if text_col != "ids" else docs
-    blocks = word_blocks(docs, text_col, cut_at_spaces, keep=False)
+    blocks = word_blocks(docs, text_col, cut_at_spaces, keep=False, block_bytes=BLOCK_BYTES)
 
     answer = "block long, bucket int, sizes binary, ids binary"
 
