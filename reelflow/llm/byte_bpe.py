@@ -69,24 +69,25 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
 
     answer = "block long, bucket int, sizes binary, ids binary"
 
-    def encode(packs: pa.Table) -> pa.Table:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         from reelflow.llm.word_blocks import squeeze
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        known: dict[bytes, list[int]] = {}
-        out = []
-        for row in packs.to_pylist():
-            words = unpack_words(row["words"])
-            for word in words:
-                if word not in known:
-                    known[word] = encoding.encode_ordinary(piece_text(word))
-            found = [known[w] for w in words]
-            out.append({"block": row["block"], "bucket": row["bucket"],
-                        "sizes": squeeze(np.fromiter(map(len, found), np.uint32, len(found))),
-                        "ids": squeeze(np.array([i for ids in found for i in ids], np.uint32))})
-        return pa.Table.from_pylist(out, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int32()),
-                                                           ("sizes", pa.binary()), ("ids", pa.binary())]))
+        schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("sizes", pa.binary()), ("ids", pa.binary())])
+        known: dict[bytes, bytes] = {}
+        for batch in batches:
+            # One pack at a time: a bucket has a pack of every block of the corpus.
+            for block, bucket, packed in zip(*(batch.column(c) for c in ("block", "bucket", "words"))):
+                words = unpack_words(packed.as_py())
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encoding.encode_ordinary(piece_text(word)), np.uint32).tobytes()
+                found = [known[w] for w in words]
+                sizes = np.fromiter(map(len, found), np.uint32, len(found)) // 4
+                ids = np.frombuffer(b"".join(found), np.uint32)
+                yield pa.RecordBatch.from_pylist([{"block": block.as_py(), "bucket": bucket.as_py(),
+                                                   "sizes": squeeze(sizes), "ids": squeeze(ids)}], schema=schema)
 
     answers = bucket_packs(blocks).groupBy("bucket").applyInArrow(encode, answer)
     kept = [f for f in docs.schema.fields if f.name != text_col]

@@ -59,17 +59,18 @@ def count_words(blocks: DataFrame) -> DataFrame:
     """Stored table of each bucket's distinct words with their counts in training documents."""
     schema = "bucket int, words binary, counts binary, n_tokens long, n_words long"
 
-    def merge(packs: pa.Table) -> pa.Table:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
-        for row in packs.to_pylist():
-            for word, n in zip(unpack_words(row["words"]), unsqueeze(row["counts"], np.uint32).tolist()):
-                total[word] += n
+        for batch in batches:
+            bucket = batch.column("bucket")[0].as_py()
+            for words, counts in zip(batch.column("words"), batch.column("counts")):
+                for word, n in zip(unpack_words(words.as_py()), unsqueeze(counts.as_py(), np.uint32).tolist()):
+                    total[word] += n
         counts = np.fromiter(total.values(), np.uint64, len(total))
-        return pa.table({"bucket": pa.array([packs["bucket"][0].as_py()], pa.int32()),
-                         "words": pa.array([pack_words(list(total))], pa.binary()),
-                         "counts": pa.array([squeeze(counts)], pa.binary()),
-                         "n_tokens": pa.array([int(counts.sum())], pa.int64()),
-                         "n_words": pa.array([int((counts > 0).sum())], pa.int64())})
+        yield pa.RecordBatch.from_pydict({
+            "bucket": pa.array([bucket], pa.int32()), "words": pa.array([pack_words(list(total))], pa.binary()),
+            "counts": pa.array([squeeze(counts)], pa.binary()), "n_tokens": pa.array([int(counts.sum())], pa.int64()),
+            "n_words": pa.array([int((counts > 0).sum())], pa.int64())})
 
     return stored(bucket_packs(blocks).groupBy("bucket").applyInArrow(merge, schema), "word_counts")
 

@@ -18,6 +18,7 @@ ship_by_value(__name__)
 
 WORD_START = "▁"
 WORDS_AT_ONCE = 50_000
+BYTES_AT_ONCE = 1_000_000
 
 
 @dataclass
@@ -114,11 +115,19 @@ class Lattice:
 
 
 def batches(words: list[bytes]):
-    """(positions, words as text) by length, so that words in one lattice array need as many steps."""
+    """(positions, words as text) by length, so that words in one lattice array need as many steps.
+
+    A batch ends at ``WORDS_AT_ONCE`` words or ``BYTES_AT_ONCE`` bytes; a longer word is a batch of its own.
+    """
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
-    for k in range(0, len(order), WORDS_AT_ONCE):
-        own = order[k:k + WORDS_AT_ONCE]
-        yield np.array(own), [words[i].decode("utf-8") for i in own]
+    start = size = 0
+    for k, i in enumerate(order):
+        if k > start and (k - start == WORDS_AT_ONCE or size + len(words[i]) > BYTES_AT_ONCE):
+            yield np.array(order[start:k]), [words[j].decode("utf-8") for j in order[start:k]]
+            start, size = k, 0
+        size += len(words[i])
+    if order:
+        yield np.array(order[start:]), [words[j].decode("utf-8") for j in order[start:]]
 
 
 def word_log_probabilities(words: list[bytes], trie: Trie, log_p: np.ndarray) -> np.ndarray:
