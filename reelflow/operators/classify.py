@@ -1,13 +1,17 @@
-"""Linear classification: SVM training, raw margins and the exact area under the ROC curve."""
+"""Linear classification: SVM training, raw margins, cross-fitted probabilities, exact area under the ROC curve."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC
+from functools import reduce
+
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.operators.scan import range_slices, running_aggregates
+from reelflow.session import work_path
 
 
 def train_svm(train: DataFrame, iterations: int = 100, reg: float = 0.01, features: str = "features",
@@ -40,6 +44,48 @@ def linear_margins(df: DataFrame, weights: dict[str, float], keep: list[str], la
     return df.filter(complete).select(*keep, score.alias("score"), F.col(label).cast("double").alias("label"))
 
 
+def cross_fitted_scores(df: DataFrame, key: str, label: str, numeric: list[str], categories: list[str], folds: int = 5,
+                        seed: int = 11, n_hashed: int = 1024) -> DataFrame:
+    """(key, fold, score): each row's probability of label 1 by a logistic model that never saw its fold.
+
+    A row's fold follows from its key and the seed, or from its features if it has no key. Labels other than 1
+    count as 0. A missing number (null or NaN) is replaced by the mean of the folds that the model learns from and
+    marked as missing; ``categories`` are hashed into ``n_hashed`` columns. Where the other folds hold one kind of label
+    only, the score is that label, and 0.5 where they hold no rows.
+    """
+    spark = df.sparkSession
+    inputs = [*numeric, *categories]
+    fold = F.pmod(F.xxhash64(F.lit(seed), key, F.when(F.col(key).isNull(), F.struct(*inputs))), F.lit(folds)).cast("int")
+    number = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+    path = work_path(spark, "folds")
+    df.select(F.col(key).alias("key"), fold.alias("fold"), F.coalesce((F.col(label) == 1).cast("double"), F.lit(0.0)).alias("label"),
+              *(number(c).alias(f"n{i}") for i, c in enumerate(numeric)),
+              *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"c{i}") for i, c in enumerate(categories))
+              ).write.partitionBy("fold").parquet(path)
+    numbers, texts = [f"n{i}" for i in range(len(numeric))], [f"c{i}" for i in range(len(categories))]
+    schema = ", ".join(["key " + dict(df.dtypes)[key], "label double", *(f"{c} double" for c in numbers),
+                        *(f"{c} string" for c in texts), "fold int"])
+    rows = spark.read.schema(schema).parquet(path)
+    sums = rows.groupBy("fold").agg(F.count("label").alias("n"), F.sum("label").alias("ones"), *(
+        f(c).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.sum, F.count))).collect()
+
+    def scored(k: int) -> DataFrame:
+        total = lambda name: sum(r[name] or 0 for r in sums if r["fold"] != k)
+        own, n, ones = rows.filter(F.col("fold") == k), total("n"), total("ones")
+        if ones in (0, n):
+            return own.select("key", "fold", F.lit(ones / n if n else 0.5).alias("score"))
+        filled = rows.withColumns({f"{c}_missing": F.col(c).isNull().cast("double") for c in numbers}).withColumns(
+            {c: F.coalesce(c, F.lit(total(f"sum_{c}") / max(1, total(f"count_{c}")))) for c in numbers})
+        hashed = FeatureHasher(inputCols=texts, outputCol="hashed", numFeatures=n_hashed).transform(filled)
+        features = VectorAssembler(inputCols=[*numbers, *(f"{c}_missing" for c in numbers), "hashed"],
+                                   outputCol="features").transform(hashed)
+        model = LogisticRegression(regParam=0.001, maxIter=50).fit(features.filter(F.col("fold") != k))
+        return model.transform(features.filter(F.col("fold") == k)).select(
+            "key", "fold", vector_to_array("probability")[1].alias("score"))
+
+    return reduce(DataFrame.union, map(scored, range(folds))).withColumnRenamed("key", key)
+
+
 def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row (auc): the exact area under the ROC curve, tied scores counting half.
 

@@ -114,6 +114,13 @@ def score_margins(spark: SparkSession, data_dir: str, weights: dict[str, float]
     return classify.linear_margins(applicants(spark, data_dir), weights or DEFAULT_WEIGHTS, ["app_id"])
 
 
+def applicant_scoring_job(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 11) -> DataFrame:
+    """(app_id, fold, score): every application's chance of repayment label 1, by a model that never saw it."""
+    df = applicants(spark, data_dir).withColumn("channel", F.lower(F.trim("channel")))
+    return classify.cross_fitted_scores(df, "app_id", "label", ["income", "debt_ratio"],
+                                        ["age", "work", "house", "credit", "channel"], folds, seed)
+
+
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.area_under_roc(score_margins(spark, data_dir))
 

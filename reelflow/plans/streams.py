@@ -1,4 +1,4 @@
-"""Streaming jobs over the ``rating_updates`` stream source, run to completion over what is available."""
+"""Streaming jobs over the rating updates and the operation log, run to completion over what is available."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelflow.session import work_path
 from reelflow.streaming import item_state, live_items, pair_state
+from reelflow.streaming import top_videos as top
 
 
 def _source(data_dir: str) -> str:
@@ -85,6 +86,21 @@ def live_similar_items(spark: SparkSession, data_dir: str, ttl_hours: float = 24
     return spark.read.schema(lists.schema).parquet(output_dir)
 
 
+def live_top_videos(spark: SparkSession, data_dir: str, k: int = 20, work_dir: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """(hour, video_id, viewers, rank): each hour's ``k`` most watched videos by distinct viewers, late rows included."""
+    work = work_dir or work_path(spark, "top_videos")
+    top.start_top_videos(spark, f"{data_dir.rstrip('/')}/op_log.parquet", f"{work}/lists", f"{work}/checkpoint", k,
+                         max_files_per_trigger).awaitTermination()
+    return top.top_videos(spark, f"{work}/lists")
+
+
+LIVE_TOP_VIDEOS_SQL = """WITH p AS (SELECT date_trunc('hour', try_strptime(log_time, '[%d/%b/%Y:%H:%M:%S %z]')) AS hour, video_id, user_id
+  FROM op_log WHERE lower(trim(op_type, ' ')) = 'play' AND video_id IS NOT NULL AND user_id <> ''),
+c AS (SELECT hour, video_id, count(DISTINCT user_id) AS viewers FROM p WHERE hour IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY viewers DESC, video_id) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 20"""
+
 _ITEMS = """u AS (SELECT DISTINCT seq, ts, update_key, rating FROM rating_updates
        WHERE NOT contains(update_key, '_') AND rating IS NOT NULL)"""
 

@@ -72,9 +72,10 @@ def stream_session(spark: SparkSession, source: str, state_partitions: int | Non
     return child
 
 
-def read_update_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rating updates as a file stream from a folder of Parquet files (or one Parquet file)."""
-    reader = spark.readStream.schema(UPDATE_SCHEMA)
+def read_update_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                       schema: str = UPDATE_SCHEMA) -> DataFrame:
+    """Rows, by default rating updates, as a file stream from a folder of Parquet files (or one Parquet file)."""
+    reader = spark.readStream.schema(schema)
     if _is_file(spark, source):
         # A one-file glob: the file source only treats a non-glob path as its base folder.
         source = f"{source[:-1]}[{source[-1]}]"
