@@ -48,12 +48,32 @@ NOTICE_PHRASES = BASE_PHRASES | {
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons zero": "cc0",
+    "license mit": "mit",
+    "licensed under mit": "mit",
+    "license apache": "apache",
+    "licensed under apache": "apache",
+    "license bsd": "bsd",
+    "license gpl": "gpl",
+    "gnu gpl": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
+    "boost software license": "bsl",
+    "zlib license": "zlib",
+    "free and unencumbered software released into the public domain": "unlicense",
 }
 # Tags that a licence expression follows on the same line.
 TAG_PHRASES = ["spdx license identifier", "license expression"]
 # How far each label, or an identifier that starts with it, restricts reuse.
 RESTRICTION = {
-    "public-domain": 0.0, "cc0": 0.0, "mit": 0.1, "isc": 0.1, "bsd": 0.1, "apache": 0.1, "cc-by": 0.2, "mpl": 0.4,
+    "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0, "bsl": 0.1, "zlib": 0.1, "mit": 0.1, "isc": 0.1, "bsd": 0.1, "apache": 0.1, "cc-by": 0.2, "mpl": 0.4,
     "epl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.6, "agpl": 0.7, "cc-by-nc": 0.8, "cc-by-nd": 0.8,
     "reserved": 1.0,
 }
@@ -83,6 +103,11 @@ def label_of(identifier: str) -> str:
     return max(known, key=len, default=name)
 
 
+def is_prose(token: str) -> bool:
+    """Whether a word is no licence identifier: those have capitals, digits or hyphens, or a label here."""
+    return token.isalpha() and token.islower() and label_of(token) not in RESTRICTION
+
+
 def to_postfix(text: str, start: int = 0, end: int | None = None) -> list[str]:
     """The longest valid expression from ``start`` on, in postfix order; empty if there is none.
 
@@ -98,7 +123,7 @@ def to_postfix(text: str, start: int = 0, end: int | None = None) -> list[str]:
         if want_name:
             if token == "(":
                 held.append(token)
-            elif token == ")" or operator:
+            elif token == ")" or operator or is_prose(token):
                 break
             else:
                 out.append(token)

@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, key: s
     copies = F.size(F.filter("thresholds", lambda t: t <= F.col("_point")))
     repeated = joined.withColumn("_copies", copies).filter("_copies > 0").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    order = F.xxhash64(F.lit(seed + 1), key, "copy")
+    order = F.xxhash64(F.lit(seed + 1), key, text_col, "copy")
     shuffled = repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
     return shuffled.select(*docs.columns, "copy")
 

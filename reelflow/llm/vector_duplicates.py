@@ -156,12 +156,12 @@ def duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embe
                       threshold: float = THRESHOLD) -> DataFrame:
     """Per input row: key, n_links, component_id (the smallest key reachable by links) and kept.
 
-    Null and zero vectors, and those with null or non-finite components, link with nothing. Rows that
-    repeat a key count as different vectors.
+    Null and zero vectors, those with null or non-finite components and those without a key link with nothing and
+    are kept. Rows that repeat a key count as different vectors.
     """
     wide = F.col(vector).cast("array<double>")
     usable = F.coalesce(~F.exists(wide, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-                        & F.exists(wide, lambda x: x != 0), F.lit(False))
+                        & F.exists(wide, lambda x: x != 0) & F.col(key).isNotNull(), F.lit(False))
     rows = table.select(F.col(key).alias("id"), F.when(usable, F.col(vector)).alias("vector"))
     digest = [F.xxhash64("vector").alias("digest_a"), F.xxhash64(F.lit(1), "vector").alias("digest_b")]
     rows = rows.select("id", "vector", *digest)
@@ -180,7 +180,7 @@ def duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embe
     component = F.coalesce("component_id", "id")
     return valid.join(lookup_side(known), same, "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        (component == F.col("id")).alias("kept"))
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

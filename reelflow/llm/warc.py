@@ -55,7 +55,7 @@ def latest_responses(captures: DataFrame) -> DataFrame:
     spread = slim.repartitionByRange(task_count(captures.sparkSession), *order)
     rows = stored(spread.withColumn("part", F.spark_partition_id()), "captures")
     response = F.when(F.col("kind") == "response", F.struct(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("source_headers")))
+        F.col("record_id").alias("source_id"), F.col("fetched_at").alias("source_at"), F.col("headers").alias("source_headers")))
     # The last response of each part, for the parts after it that go on with the same URL: a row per part.
     ends = rows.filter("kind = 'response'").groupBy("part").agg(F.max_by(
         F.struct("url_key", response.alias("carried")), F.struct(*order)).alias("end"))
@@ -80,7 +80,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     status is ``resolved``, ``changed`` (no validator agrees with the latest earlier response) or
     ``missing`` (there is none, or the revisit has no URL or time). Only resolved revisits have a source, merged headers
     and a body. An entity tag decides if both records have one, else the date of the last change. Weak tags
-    compare by their value.
+    compare by their value. A response stored several times with one id and time counts once, with its greatest body.
     """
     found = latest_responses(captures)
     tag = lambda headers: F.regexp_replace(F.get(F.array(F.col(headers)["etag"]), F.lit(0)), "^W/", "")
@@ -91,10 +91,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     older = F.map_filter("source_headers", lambda name, _: ~F.map_contains_key(updates, name))
     judged = found.withColumn("status", status)
     good = F.col("status") == "resolved"
-    judged = stored(judged.select("record_id", "status", F.when(good, F.col("source_id")).alias("source_id"),
+    judged = stored(judged.select("record_id", "status", "source_at", F.when(good, F.col("source_id")).alias("source_id"),
                                   F.when(good, F.map_concat(older, updates)).alias("headers")), "judged_revisits")
-    bodies = captures.filter("kind = 'response'").select(F.col("record_id").alias("source_id"), "body")
-    resolved = judged.filter(good).join(bodies, "source_id")
+    bodies = captures.filter("kind = 'response'").groupBy(
+        F.col("record_id").alias("source_id"), F.col("fetched_at").alias("source_at")).agg(F.max("body").alias("body"))
+    resolved = judged.filter(good).join(bodies, ["source_id", "source_at"])
     columns = ["record_id", "source_id", "status", "headers", "body"]
     rest = judged.filter(~good).withColumn("body", F.lit(None).cast("string"))
     unplaced = captures.filter("kind = 'revisit' AND (url IS NULL OR fetched_at IS NULL)").select(

@@ -27,7 +27,8 @@ NOTICES = [
     ("MIT AND", "MIT", 0.1),
     ("(MIT OR (", "MIT", 0.1),
     ("(MIT) )", "MIT", 0.1),
-    ("MIT and more words", "MIT more and", 0.5),
+    ("MIT and more words", "MIT", 0.1), ("MIT or later versions", "MIT", 0.1), ("see below", "", None),
+    ("mit or apache-2.0", "mit apache-2.0 or", 0.1),
     ("OR MIT", "", None), ("()", "", None), ("", "", None),
 ])
 def test_expressions(text, postfix, restriction):
@@ -60,6 +61,15 @@ def test_base_phrases_equal_a_plain_search(spark, tiny):
     assert licenses.license_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("text", "labels", "score"), [
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by,cc-by-nc", 0.8), ("License: MIT", "mit", 0.1),
+    ("Creative Commons\nAttribution-ShareAlike", "cc-by,cc-by-sa", 0.5), ("a driving license, admit", "", 0.0),
+])
+def test_common_notices(spark, text, labels, score):
+    row = licenses.license_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.labels, row.score) == (labels, score)
+
+
 def test_labels_and_scores(spark):
     docs = spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string")
     rows = {r.doc_id: (r.labels, r.score) for r in licenses.license_report(docs).collect()}

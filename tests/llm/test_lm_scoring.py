@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelflow.llm import lm_scoring
-from reelflow.llm.piece_lattice import Lattice, Trie
+from reelflow.llm.piece_lattice import Lattice, Trie, batches
 from tests.llm.odd_texts import odd_documents
 
 PIECES = ["▁", "a", "b", "ab", "ba", "▁a", "bab", "▁aba", "é"]
@@ -76,3 +76,11 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path):
     check_base(lm_scoring.score_corpus(spark, str(tmp_path)).collect(), {r.doc_id: r.text for r in docs.collect()})
     docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert lm_scoring.score_corpus(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_lattice_batches_are_bounded_by_bytes():
+    words = [b"x" * n for n in (900_000, 3, 2_000_000, 400_000, 0)] + [b"y" * 300] * 4000
+    found = list(batches(words))
+    assert sorted(i for own, _ in found for i in own.tolist()) == list(range(len(words)))
+    assert all(len(own) == 1 or sum(map(len, texts)) <= 1_000_000 for own, texts in found)
+    assert all(texts == [words[i].decode() for i in own] for own, texts in found)

@@ -1,6 +1,9 @@
-from collections import Counter
+import math
+import struct
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from reelflow.llm import mixing
@@ -38,3 +41,37 @@ def test_thresholds_hold_for_large_and_zero_rates(spark):
 def test_unmet_weights_keep_the_other_sources(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "'text' AS text", "'only' AS source")
     assert mixing.mix_sources(docs, {"absent": 1.0}).count() > 900
+
+
+def test_copies_equal_a_plain_inversion(spark):
+    rows = [(i, "word " * (i % 7), "ab"[i % 5 == 0]) for i in range(500)]
+    sizes = defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    power = sum(size ** 0.7 for size in sizes.values())
+    want = {}
+    for i, text, source in rows:
+        rate = sizes[source] ** 0.7 / power * sum(sizes.values()) / sizes[source]
+        point = 42
+        for part in (struct.pack("<i", mixing.SEED), struct.pack("<q", i), text.encode()):
+            point = xxhash.xxh64_intdigest(part, seed=point)
+        copies, term = 0, math.exp(-rate)
+        reached = term
+        while reached <= (point >> 11) / 2**53:
+            copies += 1
+            term *= rate / copies
+            reached += term
+        want[i] = copies
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Counter(r.doc_id for r in mixing.mix_sources(docs).collect()) == Counter(want)
+
+
+def test_rows_without_an_id_are_spread(spark):
+    docs = spark.range(4000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CAST(id AS STRING) AS text", "'s' AS source")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, False)  # these few rows would otherwise end in one partition
+    try:
+        parts = mixing.mix_sources(docs).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(merging, True)
+    assert max(r["count"] for r in parts) < 0.6 * sum(r["count"] for r in parts)

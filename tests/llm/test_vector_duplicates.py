@@ -60,3 +60,9 @@ def test_corpus_recall(spark, data_root):
 def test_empty_tables(spark):
     assert found(spark, []) == {}
     assert found(spark, [(1, None, 0)]) == {1: (0, 1)}
+
+
+def test_vectors_without_a_key_link_with_nothing(spark):
+    rows = [(None, [1.0, 0.0]), (None, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01])]
+    found = vd.duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), (None, 0, None, True)]

@@ -56,3 +56,10 @@ def test_headers_merge_and_validators(spark):
     assert found[2].body == "page" and found[2].headers == {
         "content-type": "text/html", "content-length": "9", "date": "2", "last-modified": "m", "etag": '"a"', "x": "1"}
     assert (found[3].status, found[4].status) == ("changed", "resolved")
+
+
+def test_repeated_response_ids_give_one_row_per_revisit(spark):
+    page = lambda at, body: (1, "http://a.example/", at, "response", {"etag": "x"}, body)
+    rows = [page(1, "old"), page(1, "old"), (2, "http://a.example/", 2, "revisit", {"etag": "x"}, None), page(3, "new")]
+    found = warc.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.record_id, r.source_id, r.body) for r in found] == [(2, 1, "old")]
