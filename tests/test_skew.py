@@ -33,6 +33,14 @@ def test_hot_key_and_salted_joins_equal_plain_join(skewed):
     assert bag(hot_key_join(left, right, "key", [], 5)) == plain
 
 
+def test_copied_side_is_never_broadcast(spark):
+    left = spark.range(90).selectExpr("id AS event", "id % 7 AS key")
+    right = spark.range(9).selectExpr("id AS value", "id % 5 AS key")
+    assert "BroadcastHashJoin" in left.join(right, "key")._jdf.queryExecution().executedPlan().toString()
+    for joined in (salted_join(left, right, "key"), hot_key_join(left, right, "key", [1])):
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_keys_finds_dominant_key(skewed):
     left, _ = skewed
     row = hot_keys(left, "key", 0.5, 1, 3).first()
