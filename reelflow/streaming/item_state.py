@@ -2,15 +2,15 @@
 
 Updates arrive as ``(seq, ts, update_key, rating, n)`` rows; ``update_key`` without an underscore
 is an item update, ``i_j`` a pair update. Deliveries may repeat (same ``seq``), arrive out of order
-or late. Both jobs keep per-item state in Spark's state store with ``applyInPandasWithState``:
+or late. Both jobs keep per-item state in Spark's state store:
 
 * weights: the item's ratings with the ``keep`` largest ``seq`` values. A repeated delivery either
   is still among them (and is recognised by its seq) or is older than all of them, so
   deduplication needs no global seq table and the result does not depend on arrival order or
   micro-batch boundaries.
-* expiry: the item's newest update time, with an event-time timeout. The watermark trails the
-  newest event time by the time to live, so the state of an item idle for longer than the time
-  to live is removed, and rows that late can no longer revive an item.
+* expiry: the item's newest update time in each of 24 windows to a time to live, a plain streaming aggregation.
+  The watermark trails the newest event time by the time to live, so an idle item's last window is removed once it
+  lies that far back, and rows that late can no longer revive an item.
 
 Each micro-batch's changed items are written to ``<sink>/batch=<id>`` with overwrite, so a
 replayed batch rewrites the same folder; the current view is each item's row from its latest
@@ -31,9 +31,9 @@ from reelflow.session import child_session, ship_by_value
 UPDATE_SCHEMA = "seq bigint, ts timestamp, update_key string, rating int, n int"
 WEIGHT_OUTPUT = "item string, weight bigint"
 WEIGHT_STATE = "seqs array<bigint>, ratings array<bigint>"
-EXPIRY_OUTPUT = "item string, last_ts timestamp, alive boolean"
-EXPIRY_STATE = "last_us bigint"
-EXPIRY_RESULT = "item string, last_us bigint, alive boolean"
+# Windows to a time to live: an expired item leaves the state at most one of them late.
+EXPIRY_WINDOWS = 24
+EXPIRY_OUTPUT = "item string, last_ts timestamp"
 
 
 def item_updates(updates: DataFrame) -> DataFrame:
@@ -100,32 +100,6 @@ def _last_n_weights(keep: int):
     return update
 
 
-def _ttl_expiry():
-    """Times are microseconds since the epoch: timestamps would reach Python in the session's time zone."""
-    def result(item, last, alive):
-        return pd.DataFrame({"item": [item], "last_us": [last], "alive": [alive]})
-
-    def update(key, batches, state):
-        item = key[0]
-        if state.hasTimedOut:
-            (last,) = state.get
-            state.remove()
-            yield result(item, last, False)
-            return
-        last = max([*(int(pdf["us"].max()) for pdf in batches), *(state.get if state.exists else ())])
-        # Fires once the watermark (newest time - ttl - 1 ms) passes last - 1 ms: idle > ttl.
-        timeout_ms = last // 1000 + (0 if last % 1000 else -1)
-        if timeout_ms < state.getCurrentWatermarkMs():
-            if state.exists:
-                state.remove()
-            yield result(item, last, False)
-            return
-        state.update((last,))
-        state.setTimeoutTimestamp(timeout_ms)
-        yield result(item, last, True)
-    return update
-
-
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
@@ -157,9 +131,9 @@ def start_expiry(spark: SparkSession, source: str, sink: str, checkpoint: str, t
     spark = stream_session(spark, source, state_partitions)
     delay_ms = int(ttl / dt.timedelta(milliseconds=1)) + 1
     raw = read_update_stream(spark, source, max_files_per_trigger).withWatermark("ts", f"{delay_ms} milliseconds")
-    stateful = item_updates(raw).withColumn("us", F.unix_micros("ts")).groupBy("item").applyInPandasWithState(
-        _ttl_expiry(), EXPIRY_RESULT, EXPIRY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    return _run(stateful.select("item", F.timestamp_micros("last_us").alias("last_ts"), "alive"), sink, checkpoint, available_now)
+    span = F.window("ts", f"{max(1, ttl // dt.timedelta(microseconds=EXPIRY_WINDOWS))} microseconds")
+    newest = item_updates(raw).groupBy("item", span).agg(F.max("ts").alias("last_ts"))
+    return _run(newest.select("item", "last_ts"), sink, checkpoint, available_now)
 
 
 def current_view(spark: SparkSession, sink: str, schema: str) -> DataFrame:
@@ -177,9 +151,9 @@ def item_weights(spark: SparkSession, sink: str) -> DataFrame:
 
 def alive_items(spark: SparkSession, sink: str, now: dt.datetime, ttl: dt.timedelta) -> DataFrame:
     """(item, last_ts) of items whose newest update is at most ``ttl`` before ``now``."""
-    view = current_view(spark, sink, EXPIRY_OUTPUT).filter("alive")
     cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(ttl.total_seconds()))
-    return view.filter(F.col("last_ts") >= cutoff).select("item", "last_ts")
+    seen = spark.read.schema(EXPIRY_OUTPUT).parquet(sink).filter(F.col("last_ts") >= cutoff)
+    return seen.groupBy("item").agg(F.max("last_ts").alias("last_ts"))
 
 
 ship_by_value(__name__)

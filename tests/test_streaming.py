@@ -75,3 +75,15 @@ def test_expiry_with_refreshing_updates(spark, scratch):
     q.awaitTermination()
     alive = {r.item: r.last_ts for r in item_state.alive_items(spark, f"{scratch}/e/sink", h(40), ttl).collect()}
     assert alive == {"a": h(20), "c": h(26), "d": h(30)}
+
+
+def test_expired_items_leave_the_state_without_python_work(spark, scratch):
+    rows = [(n, T0 + dt.timedelta(days=n), f"i{n}", 1, 1) for n in range(9)]
+    write_files(f"{scratch}/src", [rows])
+    ttl = dt.timedelta(hours=24)
+    q = item_state.start_expiry(spark, f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ckpt", ttl)
+    q.awaitTermination()
+    operator = q.lastProgress["stateOperators"][0]
+    assert operator["operatorName"] == "stateStoreSave" and operator["numRowsTotal"] == 2
+    now = rows[-1][1]
+    assert {r.item for r in item_state.alive_items(spark, f"{scratch}/sink", now, ttl).collect()} == {"i7", "i8"}
