@@ -8,9 +8,10 @@ Each item has three state variables:
 
 * ``recent``: its last ratings, whose sum is the item's weight;
 * ``sets``: the sets that late updates may still reach, each with the numbers under which its weights are stored;
-* ``weights``: the weight of each neighbour in each set. An update touches the entries of its own pair alone.
+* ``weights``: the neighbours' weights, in pieces. A micro-batch adds a piece to each set that it renews, in one call to the
+  state store however many neighbours it has, and a neighbour's weight is the sum over the set's pieces.
 
-Joining two sets only joins their numbers. Once the watermark has passed a set's last update by more than the time to live,
+Joining two sets only joins their numbers. A set with many pieces gets one instead. Once the watermark has passed a set's last update by more than the time to live,
 no update can renew it, and a timer removes it. Results are read from the state itself, so a batch costs no more
 than the items that it touches, and nothing is left out of a result for having been light before.
 """
@@ -18,9 +19,8 @@ than the items that it touches, and nothing is left out of a result for having b
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -34,6 +34,8 @@ ship_by_value(__name__)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # How long rows may trail behind an earlier micro-batch.
 LATENESS = dt.timedelta(days=3)
+# Pieces of a set after which they are joined.
+PIECES = 16
 RECENT = "seqs array<bigint>, ratings array<bigint>"
 SETS = "sets array<struct<numbers: array<bigint>, first: bigint, last: bigint>>, next_number bigint, latest bigint"
 
@@ -52,44 +54,72 @@ class LiveItems(StatefulProcessor):
         self.handle = handle
         self.recent = handle.getValueState("recent", RECENT)
         self.sets = handle.getValueState("sets", SETS)
-        self.weights = handle.getMapState("weights", "number bigint, neighbor string", "weight bigint")
+        self.weights = handle.getMapState("weights", "number bigint", "neighbors array<string>, weights array<bigint>")
 
     def handleInputRows(self, key, rows, timerValues):
-        sets, number, latest = self.sets.get() if self.sets.exists() else ([], 0, 0)
-        sets, timed = [tuple(s) for s in sets], bool(sets)
+        sets, number, latest = self.sets.get() or ([], 0, 0)
+        sets, timed = [(*s, Counter()) for s in sets], bool(sets)
+        oldest, own = latest - micros(LATENESS), {}
         for chunk in rows:
-            latest = max(latest, int(chunk["us"].max()))
-            rated = chunk[chunk["rating"].notna()]
-            own, pairs = rated[rated["neighbor"].isna()], rated[rated["neighbor"].notna()].sort_values("us")
-            if len(own):
-                self._remember(own)
-            gaps = np.flatnonzero(np.diff(pairs["us"].to_numpy()) > self.ttl) + 1
-            for start, end in zip([0, *gaps], [*gaps, len(pairs)]):
-                if end > start:
-                    sets, number = self._add(sets, number, pairs.iloc[start:end])
-        if sets and not timed:
-            self._set_timer(sets)
-        self.sets.update((sets, number, latest))
+            pairs = []
+            for us, seq, neighbor, rating in zip(*(chunk[c].tolist() for c in ("us", "seq", "neighbor", "rating"))):
+                latest = max(latest, us)
+                if rating is None or rating != rating:
+                    continue
+                if not isinstance(neighbor, str):
+                    own[seq] = int(rating)
+                elif us >= oldest:
+                    pairs.append((us, neighbor, int(rating)))
+            sets = self._add(sets, sorted(pairs))
+            if len(own) > self.keep:
+                own = {seq: own[seq] for seq in sorted(own, reverse=True)[:self.keep]}
+        if own:
+            self._remember(own)
+        # Updates that could still renew the others would trail this micro-batch too far.
+        sets = [s for s in sets if s[0] or s[2] >= latest - micros(LATENESS) - self.ttl]
+        held = []
+        for numbers, first, last, added in sets:
+            if added:
+                numbers, number = self._store(numbers, number, added), number + 1
+            held.append((numbers, first, last))
+        if held and not timed:
+            self._set_timer(held)
+        self.sets.update((held, number, latest))
         return iter([])
 
-    def _remember(self, own: pd.DataFrame) -> None:
-        kept = dict(zip(*self.recent.get())) if self.recent.exists() else {}
-        kept.update(zip(own["seq"].astype(int).tolist(), own["rating"].astype(int).tolist()))
+    def _remember(self, own: dict) -> None:
+        kept = dict(zip(*(self.recent.get() or ([], [])))) | own
         newest = sorted(kept, reverse=True)[:self.keep]
         self.recent.update((newest, [kept[seq] for seq in newest]))
 
-    def _add(self, sets: list, number: int, pairs: pd.DataFrame) -> tuple[list, int]:
-        """Adds updates that belong together, which may reach several sets and so join them."""
-        first, last = int(pairs["us"].iloc[0]), int(pairs["us"].iloc[-1])
-        reached = [s for s in sets if s[1] - self.ttl <= last and first <= s[2] + self.ttl]
-        numbers = [n for s in reached for n in s[0]]
-        if not numbers:
-            numbers, number = [number], number + 1
-        for neighbor, rating in pairs.groupby("neighbor")["rating"].sum().items():
-            known = self.weights.getValue((numbers[0], neighbor))
-            self.weights.updateValue((numbers[0], neighbor), (int(rating) + (known[0] if known else 0),))
-        joined = (numbers, min([first, *(s[1] for s in reached)]), max([last, *(s[2] for s in reached)]))
-        return [s for s in sets if s not in reached] + [joined], number
+    def _add(self, sets: list, pairs: list) -> list:
+        """``sets`` with updates in order of time. Those that belong together may reach several sets and so join them."""
+        start = 0
+        for end in range(1, len(pairs) + 1):
+            if end < len(pairs) and pairs[end][0] - pairs[end - 1][0] <= self.ttl:
+                continue
+            first, last = pairs[start][0], pairs[end - 1][0]
+            reached = [s for s in sets if s[1] - self.ttl <= last and first <= s[2] + self.ttl]
+            added = reached[0][3] if reached else Counter()
+            for s in reached[1:]:
+                added.update(s[3])
+            for _, neighbor, rating in pairs[start:end]:
+                added[neighbor] += rating
+            joined = ([n for s in reached for n in s[0]], min([first, *(s[1] for s in reached)]),
+                      max([last, *(s[2] for s in reached)]), added)
+            sets, start = [s for s in sets if s not in reached] + [joined], end
+        return sets
+
+    def _store(self, numbers: list, number: int, added: Counter) -> list:
+        """Stores a piece under ``number`` and returns the numbers of its set's pieces."""
+        if len(numbers) >= PIECES:
+            for old in numbers:
+                for neighbor, weight in zip(*self.weights.getValue((old,))):
+                    added[neighbor] += weight
+                self.weights.removeKey((old,))
+            numbers = []
+        self.weights.updateValue((number,), (list(added), list(added.values())))
+        return [*numbers, number]
 
     def _set_timer(self, sets: list) -> None:
         self.handle.registerTimer((min(s[2] for s in sets) + self.ttl) // 1000 + 1)
@@ -99,9 +129,8 @@ class LiveItems(StatefulProcessor):
         closed = timerValues.getCurrentWatermarkInMs() * 1000 - self.ttl
         living = [tuple(s) for s in sets if s[2] >= closed]
         if living:
-            dead = {n for s in sets if s[2] < closed for n in s[0]}
-            for entry in [k for k in self.weights.keys() if k[0] in dead] if dead else []:
-                self.weights.removeKey(entry)
+            for dead in [n for s in sets if s[2] < closed for n in s[0]]:
+                self.weights.removeKey((dead,))
             self._set_timer(living)
         elif sets:
             self.weights.clear()
@@ -158,8 +187,9 @@ def live_pair_weights(spark: SparkSession, checkpoint: str, ttl: dt.timedelta) -
     now = sets.agg(F.max("latest")).first()[0] or 0
     living = sets.select("item", F.explode("sets").alias("s")).filter(F.col("s.last") >= now - micros(ttl)).select(
         "item", F.explode("s.numbers").alias("number"), F.timestamp_micros("s.last").alias("last_ts"))
-    pairs = state_table(spark, checkpoint, "weights").join(living, ["item", "number"]).groupBy("item", "neighbor").agg(
-        F.sum("weight").alias("weight"), F.max("last_ts").alias("last_ts"))
+    pieces = state_table(spark, checkpoint, "weights").join(living, ["item", "number"])
+    pairs = pieces.select("item", "last_ts", F.inline(F.arrays_zip("neighbors", "weights")).alias("neighbor", "weight")).groupBy(
+        "item", "neighbor").agg(F.sum("weight").alias("weight"), F.max("last_ts").alias("last_ts"))
     rated = live_item_weights(spark, checkpoint).select("item")
     both = pairs.join(rated, "item", "left_semi").join(rated.select(F.col("item").alias("neighbor")), "neighbor", "left_semi")
     return both.select("item", "neighbor", "weight", "last_ts")

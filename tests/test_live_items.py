@@ -92,6 +92,17 @@ def test_arrival_order_changes_nothing(spark, scratch):
     assert found(spark, f"{scratch}/state") == expected(rows)
 
 
+def test_many_neighbours_take_one_entry_for_each_batch(spark, scratch, monkeypatch):
+    """Pieces of a set are joined once there are many, and its weights stay whole."""
+    monkeypatch.setattr(live_items, "PIECES", 2)
+    rows = [(n, T0 + dt.timedelta(minutes=n), f"0_{n % 7 + 1}" if n % 8 else str(n // 8 % 8), 2, 1) for n in range(80)]
+    write_files(f"{scratch}/in", [rows[i:i + 20] for i in range(0, 80, 20)])
+    live_items.start_live_items(spark, f"{scratch}/in", f"{scratch}/state", TTL, max_files_per_trigger=1,
+                                state_partitions=1).awaitTermination()
+    assert found(spark, f"{scratch}/state") == expected(rows)
+    assert live_items.state_table(spark, f"{scratch}/state", "weights").filter("item = '0'").count() == 2
+
+
 @pytest.mark.parametrize("hours, weight", [(20, 9), (24, 9), (30, 5)])
 def test_weight_is_lost_after_an_idle_day(spark, scratch, hours, weight):
     later = T0 + dt.timedelta(hours=hours)
