@@ -15,20 +15,17 @@ Work and memory per task stay proportional to one slice, however large a segment
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelflow.session import require_checkpoint_dir
 
-SLICE = "_slice"
+SLICE, PLACE = "_slice", "_place"
 # Target input bytes per slice (from Catalyst's size estimate, before any action runs).
 BYTES_PER_SLICE = 1024 * 1024
 
 def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``keys``, with a ``_slice`` column, checkpointed.
+    """Rows range-partitioned and sorted on ``keys``, with columns ``_slice`` and ``_place`` (grows with the order), checkpointed.
 
     ``keys`` are column names or sort expressions (``F.desc(...)``, ``asc_nulls_first``...). By
     default the slice count follows the estimated input size (``BYTES_PER_SLICE`` each), at most
@@ -43,12 +40,14 @@ def range_slices(df: DataFrame, keys: list, num_slices: int | None = None) -> Da
             estimate = configured * BYTES_PER_SLICE
         num_slices = max(1, min(configured, -(-estimate // BYTES_PER_SLICE)))
     ranged = df.repartitionByRange(num_slices, *keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn(SLICE, F.spark_partition_id())
+    ranged = ranged.withColumn(SLICE, F.spark_partition_id()).withColumn(PLACE, F.monotonically_increasing_id())
     require_checkpoint_dir(spark)
     return ranged.checkpoint(eager=True)
 
 
 _IDENTITY = {"sum": 0.0, "min": float("inf"), "max": float("-inf")}
+_AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
+_COMBINE = {"sum": lambda a, b: a + b, "min": min, "max": max}
 
 
 def segmented_scan(ranged: DataFrame, segment_cols: list[str], value_cols: list[str], how: str = "sum",
@@ -67,118 +66,38 @@ def running_aggregates(ranged: DataFrame, segment_cols: list[str],
                        specs: list[tuple[str, str, bool, str]]) -> DataFrame:
     """Adds one running aggregate per spec ``(column, how, inclusive, output_name)``.
 
-    See :func:`segmented_scan`; all specs share one summary pass and one finishing pass.
+    See :func:`segmented_scan`; all specs share one summary pass and one finishing pass, and rows never leave the JVM.
     """
-    segment_cols = list(segment_cols)
-    value_cols = [c for c, _, _, _ in specs]
-    hows = [h for _, h, _, _ in specs]
-    identity = np.array([_IDENTITY[h] for h in hows], dtype="float64")
-
-    summary_schema = T.StructType(
-        [T.StructField(SLICE, T.IntegerType()), T.StructField("_single", T.BooleanType()),
-         T.StructField("_first", T.StringType()), T.StructField("_last", T.StringType())]
-        + [T.StructField(f"_agg{i}", T.DoubleType()) for i in range(len(specs))]
-    )
-
-    def seg_keys(pdf: pd.DataFrame) -> np.ndarray:
-        if not segment_cols:
-            return np.full(len(pdf), "", dtype=object)
-        parts = [pdf[c].astype(object).where(pdf[c].notna(), None).map(repr) for c in segment_cols]
-        key = parts[0]
-        for p in parts[1:]:
-            key = key + "\x1f" + p
-        return key.to_numpy(dtype=object)
-
-    def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        out = np.empty_like(a)
-        for j, h in enumerate(hows):
-            out[..., j] = (a[..., j] + b[..., j]) if h == "sum" else (
-                np.minimum(a[..., j], b[..., j]) if h == "min" else np.maximum(a[..., j], b[..., j]))
-        return out
-
-    def local_scan(keys: np.ndarray, vals: np.ndarray, state_key, state_agg):
-        """Inclusive and exclusive running aggregates of one batch, continuing (state_key, state_agg)."""
-        new_seg = np.empty(len(keys), dtype=bool)
-        new_seg[0] = (state_agg is None) or (keys[0] != state_key)
-        new_seg[1:] = keys[1:] != keys[:-1]
-        gid = np.cumsum(new_seg)
-        grouped = pd.DataFrame(vals).groupby(gid, sort=False)
-        parts = []
-        for j, h in enumerate(hows):
-            col = grouped[j]
-            parts.append({"sum": col.cumsum, "min": col.cummin, "max": col.cummax}[h]().to_numpy())
-        inc = np.column_stack(parts) if parts else np.empty((len(keys), 0))
-        if not new_seg[0]:
-            head = gid == gid[0]
-            inc[head] = combine(inc[head], np.broadcast_to(np.asarray(state_agg), inc[head].shape))
-        exc = np.empty_like(inc)
-        exc[1:] = inc[:-1]
-        exc[0] = identity if new_seg[0] else np.asarray(state_agg)
-        exc[new_seg] = identity
-        if not new_seg[0]:
-            exc[0] = np.asarray(state_agg)
-        return inc, exc, keys[-1], inc[-1].copy()
-
-    def summarize(batches):
-        slice_id = None
-        first = last = None
-        agg = None
-        single = True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            slice_id = int(pdf[SLICE].iloc[0])
-            keys = seg_keys(pdf)
-            vals = np.column_stack([pdf[c].to_numpy(dtype="float64") for c in value_cols])
-            if first is None:
-                first = keys[0]
-            _, _, last, agg = local_scan(keys, vals, last, agg)
-            if (keys != first).any():
-                single = False
-        if slice_id is not None:
-            yield pd.DataFrame([[slice_id, single, first, last, *agg.tolist()]],
-                               columns=[f.name for f in summary_schema.fields])
-
-    needed = list(dict.fromkeys([SLICE, *segment_cols, *value_cols]))
-    rows = ranged.select(*needed).mapInPandas(summarize, summary_schema).collect()
-    rows.sort(key=lambda r: r[SLICE])
+    spark, segment = ranged.sparkSession, F.struct(*(segment_cols or [F.lit(0).alias("_all")]))
+    placed = ranged.withColumn("_segment", segment)
+    totals = [_AGGREGATE[how](F.col(c).cast("double")).alias(f"_agg{i}") for i, (c, how, _, _) in enumerate(specs)]
+    segments = placed.groupBy(SLICE, "_segment").agg(F.min(PLACE).alias("_start"), *totals)
+    last = F.struct("_segment", *(f"_agg{i}" for i in range(len(specs))))
+    rows = segments.groupBy(SLICE).agg(F.min("_start").alias("_start"), F.min_by("_segment", "_start").alias("_first"),
+                                       F.max_by(last, "_start").alias("_last"), F.count(F.lit(1)).alias("_n")).collect()
 
     # Carry into each slice's first segment: the combined tail of earlier slices in that segment.
-    carries: dict[int, tuple[str, np.ndarray]] = {}
-    run_key, run_agg = None, None
-    for r in rows:
-        aggs = np.array([r[f"_agg{i}"] for i in range(len(specs))], dtype="float64")
-        if run_key is not None and r["_first"] == run_key:
-            carries[r[SLICE]] = (run_key, run_agg.copy())
-        if r["_single"] and run_key is not None and r["_last"] == run_key:
-            run_agg = combine(run_agg, aggs)
-        else:
-            run_key, run_agg = r["_last"], aggs
-
-    out_names = [o for _, _, _, o in specs]
-    out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(n, T.DoubleType()) for n in out_names])
-
-    def finish(batches):
-        state_key, state_agg = None, None
-        started = False
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{n: pd.Series(dtype="float64") for n in out_names})
-                continue
-            if not started:
-                started = True
-                carry = carries.get(int(pdf[SLICE].iloc[0]))
-                if carry is not None:
-                    state_key, state_agg = carry
-            keys = seg_keys(pdf)
-            vals = np.column_stack([pdf[c].to_numpy(dtype="float64") for c in value_cols])
-            inc, exc, state_key, state_agg = local_scan(keys, vals, state_key, state_agg)
-            cols = {}
-            for j, (_, _, inclusive, name) in enumerate(specs):
-                cols[name] = inc[:, j] if inclusive else exc[:, j]
-            yield pdf.assign(**cols)
-
-    return ranged.mapInPandas(finish, out_schema)
+    carries, run_key, run_agg = [], None, None
+    for r in sorted(rows, key=lambda r: r[SLICE]):
+        first, (key, *aggs) = repr(r["_first"]), r["_last"]
+        goes_on = first == run_key
+        if goes_on:
+            carries.append((r["_start"], *run_agg))
+        if goes_on and r["_n"] == 1:
+            aggs = [_COMBINE[how](a, b) for (_, how, _, _), a, b in zip(specs, run_agg, aggs)]
+        run_key, run_agg = repr(key), aggs
+    schema = ", ".join(["_begin long", *(f"_carry{i} double" for i in range(len(specs)))])
+    carried = F.broadcast(spark.createDataFrame(carries, schema))  # at most one row per slice
+
+    own = Window.partitionBy(SLICE, "_segment").orderBy(PLACE)
+    running = placed.withColumn("_begin", F.first(PLACE).over(own))
+    for i, (c, how, inclusive, _) in enumerate(specs):
+        frame = own.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        running = running.withColumn(f"_agg{i}", _AGGREGATE[how](F.col(c).cast("double")).over(frame))
+    both = {"sum": lambda a, b: a + b, "min": F.least, "max": F.greatest}
+    value = lambda i, how: both[how](*(F.coalesce(f"_{part}{i}", F.lit(_IDENTITY[how])) for part in ("carry", "agg")))
+    return running.join(carried, "_begin", "left").select(
+        *ranged.columns, *(value(i, how).alias(name) for i, (_, how, _, name) in enumerate(specs)))
 
 
 def with_position(df: DataFrame, order: list, name: str = "pos", num_slices: int | None = None) -> DataFrame:
@@ -190,9 +109,9 @@ def with_position(df: DataFrame, order: list, name: str = "pos", num_slices: int
     """
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = range_slices(tagged, [*order, F.col("_tie")], num_slices)
-    # The id counts rows from 0 in its lower 33 bits; slices are read back from files, in their order.
-    placed = ranged.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    # The stored place counts a slice's rows from 0 in its lower 33 bits.
+    placed = ranged.withColumn(PLACE, F.col(PLACE).bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ranged.groupBy(SLICE).agg(F.count(F.lit(1)).alias("_n"))  # one row per slice
     before = F.coalesce(F.sum("_n").over(Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = F.broadcast(sizes.select(SLICE, before.alias("_before")))
-    return placed.join(starts, SLICE).select((F.col("_before") + F.col("_place") + 1).alias(name), *df.columns)
+    return placed.join(starts, SLICE).select((F.col("_before") + F.col(PLACE) + 1).alias(name), *df.columns)

@@ -29,6 +29,19 @@ def test_segmented_running_aggregates_match_brute_force(spark):
     assert all((r.s, r.mn, r.po) == expected[(r.g, r.o, r.v)] for r in out)
 
 
+def test_running_aggregates_stay_in_the_jvm_and_can_follow_each_other(spark):
+    """Python workers would hold batches of every slice; the second scan works on the first one's result."""
+    df = spark.range(500).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("v"))
+    first = running_aggregates(range_slices(df, ["g", "v"], 5), ["g"], [("v", "sum", True, "s")])
+    second = running_aggregates(first, ["g"], [("s", "max", False, "before")])
+    assert "InPandas" not in second._jdf.queryExecution().toString()
+    sums = defaultdict(lambda: float("-inf"))
+    for r in second.orderBy("g", "v").collect():
+        assert r.before == sums[r.g]
+        sums[r.g] = max(sums[r.g], 0.0) + r.v
+        assert r.s == sums[r.g]
+
+
 def test_positions_follow_the_order_with_repeats(spark):
     rows = [("b", 2), ("a", 5), ("b", 1), ("a", 5), (None, 3), ("c", 0)] * 7
     df = spark.createDataFrame(rows, "k string, n int")
