@@ -121,3 +121,13 @@ def test_repeated_keys_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert nd.near_duplicates(docs).count() == docs.count()
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_text_meets_its_component_once_however_many_buckets_it_shares(spark, monkeypatch):
+    kept, store = {}, nd.stored
+    monkeypatch.setattr(nd, "stored", lambda df, name: kept.setdefault(name, []).append(store(df, name)) or kept[name][-1])
+    words = [f"w{n}" for n in range(200)]
+    docs = spark.createDataFrame([(n, " ".join([*words, f"end{n}"])) for n in range(12)], "doc_id long, text string")
+    assert {r.group_id for r in nd.near_duplicates(docs).collect()} == {0}
+    (classes,) = kept["compared_classes"]
+    assert classes.count() == 12 and classes.filter("size(buckets) > 1").count() == 12
