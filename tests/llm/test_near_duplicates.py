@@ -9,6 +9,7 @@ from reelflow.llm import near_duplicates as nd
 from reelflow.llm.components import components
 from reelflow.llm.prob_minhash import signatures
 from tests.llm.odd_texts import odd_documents
+from tests.test_recommend import largest_join
 
 
 def roots(nodes, links):
@@ -131,3 +132,14 @@ def test_a_text_meets_its_component_once_however_many_buckets_it_shares(spark, m
     assert {r.group_id for r in nd.near_duplicates(docs).collect()} == {0}
     (classes,) = kept["compared_classes"]
     assert classes.count() == 12 and classes.filter("size(buckets) > 1").count() == 12
+
+
+def test_a_texts_set_is_looked_up_once_however_many_blocks_it_goes_to(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 4)
+    texts = [(n, n, [0] * nd.PLANES * nd.PLANE_LONGS, 9) for n in range(12)]
+    rows = spark.createDataFrame(texts, "id long, component long, planes array<long>, size int").selectExpr("explode(array(5L, 6L, 7L)) AS band", "*")
+    bands = [5, 6, 7, *range(100, 97 + nd.BANDS)]
+    sets = spark.createDataFrame([(n, list(range(9)), 2 * bands) for n in range(12)], "id long, shingles array<long>, bands array<long>")
+    links = nd.similar_to_any(rows, rows, sets, 0.8)
+    assert largest_join(links) <= rows.count()
+    assert {(r.a, r.b) for r in links.collect()} == {(a, b) for a in range(12) for b in range(a + 1, 12)}
